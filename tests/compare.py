@@ -17,7 +17,7 @@ def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _norm(v):
