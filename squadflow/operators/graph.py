@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     for _ in range(max_rounds):
         star = _small_star(_large_star(e)).checkpoint(eager=True)
         # A fixed point is reached when a round changes no edge.
-        changed = star.exceptAll(e).limit(1).count() + e.exceptAll(star).limit(1).count()
+        changed = star.exceptAll(e).unionByName(e.exceptAll(star)).limit(1).count()
         e = star
         if changed == 0:
             break
@@ -79,15 +79,16 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_rounds: int = 1000,
-    rounds_per_check: int = 5,
+    rounds_per_check: int = 1,
 ) -> DataFrame:
     """PageRank of the nodes of a weighted directed graph.
 
     score(B) = (1 - d) / N + d * (sum over A of score(A) * w(A, B) / out(A)
     + sum over nodes A without out-edges of score(A) / N), scores summing to
-    1.  Iterates until the L1 change of one round is below ``tol``; the
-    change is checked every ``rounds_per_check`` rounds, each check cutting
-    lineage with a checkpoint.  Returns (node, score).
+    1.  Iterates until the L1 change of one round is below ``tol``, checked
+    every ``rounds_per_check`` rounds.  Every round is checkpointed, which
+    keeps each round's plan a single join and aggregate over stored rows.
+    Returns (node, score).
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -104,32 +105,29 @@ def pagerank(
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("score"))
+    base = (1.0 - damping) / n
 
     def step(r: DataFrame) -> DataFrame:
+        # ``r`` is always a checkpointed leaf, so the scalar subquery and the
+        # join below read stored rows instead of re-planning earlier rounds.
         dangling_mass = r.where("dangling").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         flow = trans.join(r.select(F.col("node").alias("a"), "score"), "a").groupBy("b").agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
         )
-        nxt = r.select("node", "dangling").join(flow, r["node"] == flow["b"], "left")
-        base = (1.0 - damping) / n
+        nxt = r.select("node", "dangling", F.col("score").alias("prev")).join(
+            flow, F.col("node") == flow["b"], "left"
+        )
+        uniform = F.lit(damping / n) * dangling_mass
         return nxt.select(
             "node", "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling_mass / F.lit(float(n))))
-            .alias("score"),
+            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)) + uniform).alias("score"),
+            "prev",
         )
 
-    done = 0
-    while done < max_rounds:
-        prev = ranks
-        for _ in range(rounds_per_check - 1):
-            prev = step(prev)
-        nxt = step(prev).checkpoint(eager=True)
-        prev = prev.checkpoint(eager=True)
-        done += rounds_per_check
-        delta = nxt.join(prev.select("node", F.col("score").alias("old")), "node").select(
-            F.sum(F.abs(F.col("score") - F.col("old")))
-        ).first()[0]
-        ranks = nxt
-        if delta < tol:
-            break
+    for done in range(1, max_rounds + 1):
+        ranks = step(ranks.select("node", "dangling", "score")).checkpoint(eager=True)
+        if done % rounds_per_check == 0 or done == max_rounds:
+            delta = ranks.select(F.sum(F.abs(F.col("score") - F.col("prev")))).first()[0]
+            if delta < tol:
+                break
     return ranks.select("node", "score")
