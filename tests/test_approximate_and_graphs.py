@@ -146,3 +146,28 @@ def test_pagerank_matches_power_iteration(spark):
     assert math.isclose(sum(got.values()), 1.0, abs_tol=1e-6)
     for c in nodes:
         assert math.isclose(got[c], score[index[c]], abs_tol=1e-7)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_similar_players_approx_recall(spark, folder):
+    from squadflow.plans import reference_sql, similarity
+
+    from .compare import duckdb_rows
+
+    path = data_folder(folder)
+    exact = duckdb_rows(path, reference_sql("similar_players_exact"))
+    fifth = exact[exact.neighbour_rank == 5].set_index("id")["distance"].to_dict()
+    got = similarity.similar_players_approx(spark, path).toPandas()
+    skills = {
+        r["id"]: np.array([r[s] for s in similarity.SKILLS], dtype=float)
+        for r in similarity.good_players(spark, path).toPandas().to_dict("records")
+    }
+    for r in got.itertuples():
+        true = float(np.sqrt(((skills[r.id] - skills[r.neighbour_id]) ** 2).sum()))
+        assert math.isclose(r.distance, true, abs_tol=1e-9)
+    found = 0
+    for pid, radius in fifth.items():
+        mine = got[got.id == pid]
+        found += min(5, int((mine.distance <= radius + 1e-9).sum()))
+    recall = found / (5 * len(fifth))
+    assert recall >= 0.9, recall
