@@ -171,3 +171,26 @@ def test_similar_players_approx_recall(spark, folder):
         found += min(5, int((mine.distance <= radius + 1e-9).sum()))
     recall = found / (5 * len(fifth))
     assert recall >= 0.9, recall
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_column_profile_matches_pandas(spark, folder):
+    import re
+
+    from squadflow.plans import ingest
+
+    path = data_folder(folder)
+    raw = tables.roster_raw(spark, path)
+    pdf = raw.toPandas()
+    text = {n for n, t in raw.dtypes if t == "string"}
+    got = {r.column_name: r for r in ingest.roster_column_profile(spark, path).collect()}
+    assert list(got) and sorted(got) == sorted(raw.columns)
+    for i, name in enumerate(raw.columns):
+        col = pdf[name]
+        present = col.dropna()
+        r = got[name]
+        assert r.ordinal == i + 1 and r.rows == len(col)
+        assert r.nulls == int(col.isna().sum())
+        assert r.distinct_values == present.astype(str if name in text else "int64").nunique()
+        blanks = sum(1 for v in present if re.fullmatch(r"\s*", v)) if name in text else 0
+        assert r.blanks == blanks
