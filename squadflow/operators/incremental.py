@@ -4,9 +4,10 @@ Change feeds are skewed: one key can carry a large share of all changes.
 Both operators are written so that no key is ever processed by a single
 task over all its rows:
 
-* ``upsert_latest`` keeps the newest row per key with one ``max_by``
-  aggregate, whose map-side partial step reduces a hot key to one row per
-  input partition before the shuffle.
+* ``upsert_latest`` finds the newest change per key with a partial
+  aggregate (a hot key is reduced inside each input partition) and fetches
+  the winning rows with an equi-join on (key, change time), which spreads a
+  hot key over its change times.
 * ``number_within`` numbers rows within a key by splitting the key's rows
   into buckets of its ordering column (for instance hours of change time),
   numbering inside each (key, bucket) and adding the sizes of the key's
@@ -25,23 +26,26 @@ BUCKET_SECONDS = 3600
 
 
 def upsert_latest(
-    current: DataFrame, delta: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+    current: DataFrame, delta: DataFrame, keys: Sequence[str], order_by: str
 ) -> DataFrame:
     """Apply a delta as a type-1 change: the newest delta row per key replaces the current row.
 
     Keys absent from ``current`` are inserted; nothing is deleted and no
-    history is kept.  ``order_by`` columns of the delta must order a key's
-    rows totally (equal orderings must be identical rows).  The result has
-    the keys first, then the other columns of ``current`` followed by the
-    delta's extra columns (NULL for untouched current rows).
+    history is kept.  Delta rows with equal keys and equal ``order_by`` must
+    be copies of one another.  The result has the columns of ``current``
+    followed by the delta's extra columns (NULL for untouched rows).
+
+    Plan: the newest ordering value per key is a narrow hash aggregate with
+    a map-side partial step; the winning rows are fetched by an equi-join on
+    (keys, ordering value), which spreads a key with many changes over all
+    its change times; untouched current rows are an anti-join.  Columns the
+    caller does not use are pruned down to the scans.
     """
-    both = current.withColumn("_src", F.lit(0)).unionByName(
-        delta.withColumn("_src", F.lit(1)), allowMissingColumns=True
-    )
-    payload = [c for c in both.columns if c not in keys and c != "_src"]
-    ordering = F.struct(F.col("_src"), *[F.col(c) for c in order_by])
-    latest = both.groupBy(*keys).agg(F.max_by(F.struct(*payload), ordering).alias("_row"))
-    return latest.select(*keys, "_row.*")
+    newest = delta.groupBy(*keys).agg(F.max(order_by).alias("_newest"))
+    cond = [delta[k] == newest[k] for k in keys] + [delta[order_by] == newest["_newest"]]
+    winners = delta.join(newest, cond, "left_semi").dropDuplicates(list(keys))
+    untouched = current.join(newest.select(*keys), list(keys), "left_anti")
+    return untouched.unionByName(winners, allowMissingColumns=True)
 
 
 def time_bucket(ts: str | Column, seconds: int = BUCKET_SECONDS) -> Column:

@@ -43,10 +43,11 @@ def current_roster(raw: DataFrame, deltas: DataFrame) -> DataFrame:
     A player's newest change by ``updated_at`` replaces the base row; players
     first seen in a change file are added.  Columns: the raw file's columns
     in order, then ``updated_at`` and ``delta_date`` of the winning change
-    (NULL for players never changed).
+    (NULL for players never changed).  Selecting fewer columns afterwards
+    prunes the scans of both tables.
     """
     base = one_per_player(raw)
-    latest = upsert_latest(base, deltas, ["id"], ["updated_at"])
+    latest = upsert_latest(base, deltas, ["id"], "updated_at")
     return latest.select(*raw.columns, "updated_at", "delta_date")
 
 

@@ -30,8 +30,14 @@ def curated_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_player(df: DataFrame) -> DataFrame:
-    """One row per player id (lines with equal id are copies of one another)."""
-    return df.dropDuplicates(["id"])
+    """One row per player id.
+
+    Lines with equal id are copies of one another, so removing exact
+    duplicates keeps one line per player.  ``distinct`` hashes whole rows in
+    a hash aggregate with a map-side partial step, which is cheaper than
+    keeping the first of every column per id.
+    """
+    return df.distinct()
 
 
 def with_club(df: DataFrame) -> DataFrame:

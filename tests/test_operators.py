@@ -162,10 +162,10 @@ def test_upsert_latest_is_type_one_and_idempotent(spark):
     current = spark.createDataFrame([(1, "Alder", 1), (2, "Birch", 1), (3, "Cedar", 1)], "id int, club string, v int")
     delta = spark.createDataFrame([(2, "Alder", 2), (2, "Cedar", 3), (3, None, 2), (4, "Birch", 2)],
                                   "id int, club string, v int")
-    once = incremental.upsert_latest(current, delta, ["id"], ["v"])
+    once = incremental.upsert_latest(current, delta, ["id"], "v")
     expected = [(1, "Alder", 1), (2, "Cedar", 3), (3, None, 2), (4, "Birch", 2)]
     assert sorted(tuple(r) for r in once.collect()) == expected
-    twice = incremental.upsert_latest(once, delta, ["id"], ["v"])
+    twice = incremental.upsert_latest(once, delta, ["id"], "v")
     assert sorted(tuple(r) for r in twice.collect()) == expected
 
 
