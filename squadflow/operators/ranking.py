@@ -23,6 +23,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from squadflow.session import checkpoint_root
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -193,13 +195,16 @@ def global_row_number(
     to be deterministic.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Stored once, so that the per-partition counts and the numbering below
+    # read the same rows instead of recomputing the input.
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-    )
+    ).checkpoint(eager=True)
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the record position in the lower 33 bits.
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
@@ -220,12 +225,16 @@ def global_dense_rank(
     """Dense rank over the whole table, best first by default, NULL ranked last.
 
     Ranks the distinct scores with ``global_row_number`` and joins them back
-    on the score (NULL-safe).
+    on the score (NULL-safe).  The ranked table is checkpointed first: it is
+    read twice (for its distinct scores and for the join), and reading stored
+    rows is cheaper than recomputing its whole plan from the source files.
     """
+    checkpoint_root(df.sparkSession)
+    table = df.checkpoint(eager=True)
     order = F.desc_nulls_last("_score") if descending else F.asc_nulls_last("_score")
-    distinct = df.select(F.col(score).alias("_score")).distinct()
+    distinct = table.select(F.col(score).alias("_score")).distinct()
     ranks = global_row_number(distinct, [order], out)
-    return df.join(ranks, df[score].eqNullSafe(ranks["_score"])).drop("_score")
+    return table.join(ranks, table[score].eqNullSafe(ranks["_score"])).drop("_score")
 
 
 def recode_map(mapping: Mapping[str, str]) -> Column:
