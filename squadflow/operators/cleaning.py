@@ -94,9 +94,15 @@ def rescale(df: DataFrame, cols: Iterable[str], factor: float | int) -> DataFram
     return df.withColumns({c: F.col(c) * F.lit(factor) for c in cols})
 
 
-def normalize_dates(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Parse ``Mon d, yyyy`` text columns into dates; unreadable text becomes NULL."""
-    return df.withColumns({c: month_day_year(c) for c in cols})
+def normalize_dates(df: DataFrame, cols: Iterable[str], pattern: str | None = None) -> DataFrame:
+    """Parse text columns into dates; unreadable text becomes NULL.
+
+    Without ``pattern`` the strict ``Mon d, yyyy`` rule of ``month_day_year``
+    applies; with one, Spark's datetime pattern is used as given.
+    """
+    if pattern is None:
+        return df.withColumns({c: month_day_year(c) for c in cols})
+    return df.withColumns({c: F.try_to_date(F.col(c), pattern) for c in cols})
 
 
 def recode(df: DataFrame, col: str, mapping: Mapping[str, str], out: str | None = None) -> DataFrame:

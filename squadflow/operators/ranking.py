@@ -84,16 +84,21 @@ def select_by_quota(
     keys: Sequence[str],
     slot: str,
     score: str,
-    quota: str,
+    quota: str | Mapping[str, int],
     out: str = "rank",
 ) -> DataFrame:
     """Rows ranked within (keys, slot) whose dense rank is at most the slot's quota.
 
     Ties are admitted, so a slot may take more rows than its quota, and an
-    empty slot stays empty.  ``quota`` is a column holding the slot's quota.
+    empty slot stays empty.  ``quota`` is a column holding each row's slot
+    quota, or a mapping from slot to quota (slots not in it select nothing).
     """
     ranked = rank_within(df, [*keys, slot], score, out)
-    return ranked.where(F.col(out) <= F.col(quota))
+    if isinstance(quota, str):
+        limit = F.col(quota)
+    else:
+        limit = F.try_element_at(recode_map({k: str(v) for k, v in quota.items()}), F.col(slot)).cast("int")
+    return ranked.where(F.col(out) <= limit)
 
 
 def selected_levels(

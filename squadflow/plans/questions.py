@@ -75,7 +75,7 @@ def leader_club_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def leader_text(leaders: DataFrame) -> DataFrame:
     """Club names of a leaders table joined with ', ' in code-point order."""
-    return ordered_list(leaders, "club", ", ", "clubs")
+    return ordered_list(leaders, "club", sep=", ", out="clubs")
 
 
 # ---------------------------------------------------------- money leaders
@@ -135,6 +135,10 @@ def position_with_best_wage(players: DataFrame) -> DataFrame:
     )
 
 
+# The DataFrame form of the question; the job below reads it from a folder.
+best_paid_position_of = position_with_best_wage
+
+
 def best_paid_position(spark: SparkSession, folder: str) -> DataFrame:
     """The playing position with the highest mean wage."""
     return position_with_best_wage(curated_roster(spark, folder))
