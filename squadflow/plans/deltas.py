@@ -20,7 +20,13 @@ from squadflow.functions.dates import utc_day
 from squadflow.operators.incremental import consecutive_pairs, upsert_latest, version_history
 from squadflow.operators.sketches import heavy_hitters
 from squadflow.plans.lineups import strongest_formation
-from squadflow.plans.questions import value_vs_wage
+from squadflow.plans.questions import (
+    cohort_leaders,
+    goalkeeper_attributes,
+    position_with_best_wage,
+    striker_attributes,
+    value_vs_wage,
+)
 from squadflow.plans.roster import curate, lineup_rules, one_per_player
 from squadflow.sources import tables
 from squadflow.functions.football import DEFAULT_FORMATION
@@ -187,6 +193,26 @@ def current_value_wage_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return value_vs_wage(current_curated(spark, folder))
 
 
+def current_left_foot_midfield_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Clubs tied for the most left-footed midfielders under 30 on the current roster."""
+    return cohort_leaders(current_curated(spark, folder))
+
+
+def current_best_paid_position(spark: SparkSession, folder: str) -> DataFrame:
+    """The position with the highest mean wage on the current roster."""
+    return position_with_best_wage(current_curated(spark, folder))
+
+
+def current_goalkeeper_top_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """The four skills with the highest mean among current goalkeepers rated 74 or more."""
+    return goalkeeper_attributes(current_curated(spark, folder))
+
+
+def current_striker_top_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """The five skills with the highest mean among current strikers rated 74 or more."""
+    return striker_attributes(current_curated(spark, folder))
+
+
 def rating_movers(spark: SparkSession, folder: str) -> DataFrame:
     """Players whose overall differs between the base file and the current roster."""
     base = one_per_player(tables.roster_raw(spark, folder).select("id", "overall")).withColumnRenamed(

@@ -26,6 +26,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     would not be visible to the executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root and spark.sparkContext.getCheckpointDir():
+        # A context-level checkpoint folder is shared storage too; use its parent.
+        root = spark.sparkContext.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not root:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
