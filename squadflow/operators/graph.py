@@ -2,8 +2,8 @@
 
 Graphs are DataFrames of edges; every round is a join and an aggregate
 distributed over the executors, and lineage is cut with reliable
-checkpoints in the session's checkpoint folder so long iterations neither
-grow their plans nor lose work when an executor is lost.
+tables written to the session's checkpoint folder, so long iterations
+neither grow their plans nor lose work when an executor is lost.
 
 * ``connected_components`` -- alternating large-star / small-star rounds
   (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadflow.session import checkpoint_root
+from squadflow.session import stored
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -53,10 +53,9 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     Returns (node, component).  Nodes are compared in their column's
     natural order (code-point order for strings).
     """
-    checkpoint_root(edges.sparkSession)
-    e = _undirected(edges, src, dst).checkpoint(eager=True)
+    e = stored(_undirected(edges, src, dst), "components")
     for _ in range(max_rounds):
-        star = _small_star(_large_star(e)).checkpoint(eager=True)
+        star = stored(_small_star(_large_star(e)), "components")
         # A fixed point is reached when a round changes no edge.
         changed = star.exceptAll(e).unionByName(e.exceptAll(star)).limit(1).count()
         e = star
@@ -86,21 +85,19 @@ def pagerank(
     score(B) = (1 - d) / N + d * (sum over A of score(A) * w(A, B) / out(A)
     + sum over nodes A without out-edges of score(A) / N), scores summing to
     1.  Iterates until the L1 change of one round is below ``tol``, checked
-    every ``rounds_per_check`` rounds.  Every round is checkpointed, which
+    every ``rounds_per_check`` rounds.  Every round is stored, which
     keeps each round's plan a single join and aggregate over stored rows.
     Returns (node, score).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), w.alias("w"))
     e = e.groupBy("a", "b").agg(F.sum("w").alias("w"))
     out = e.groupBy("a").agg(F.sum("w").alias("out"))
-    trans = e.join(out, "a").select("a", "b", (F.col("w") / F.col("out")).alias("p")).checkpoint(eager=True)
+    trans = stored(e.join(out, "a").select("a", "b", (F.col("w") / F.col("out")).alias("p")), "pagerank")
     nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
-    nodes = nodes.join(out.withColumnRenamed("a", "node"), "node", "left").select(
+    nodes = stored(nodes.join(out.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.col("out").isNull().alias("dangling")
-    ).checkpoint(eager=True)
+    ), "pagerank")
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
@@ -108,7 +105,7 @@ def pagerank(
     base = (1.0 - damping) / n
 
     def step(r: DataFrame) -> DataFrame:
-        # ``r`` is always a checkpointed leaf, so the scalar subquery and the
+        # ``r`` is always a stored table, so the scalar subquery and the
         # join below read stored rows instead of re-planning earlier rounds.
         dangling_mass = r.where("dangling").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
         flow = trans.join(r.select(F.col("node").alias("a"), "score"), "a").groupBy("b").agg(
@@ -125,7 +122,7 @@ def pagerank(
         )
 
     for done in range(1, max_rounds + 1):
-        ranks = step(ranks.select("node", "dangling", "score")).checkpoint(eager=True)
+        ranks = stored(step(ranks.select("node", "dangling", "score")), "pagerank")
         if done % rounds_per_check == 0 or done == max_rounds:
             delta = ranks.select(F.sum(F.abs(F.col("score") - F.col("prev")))).first()[0]
             if delta < tol:

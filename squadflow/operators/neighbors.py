@@ -30,7 +30,7 @@ from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squadflow.session import checkpoint_root
+from squadflow.session import stored
 
 # Points per grid cell the grid is sized for.
 CELL_POINTS = 8
@@ -62,8 +62,7 @@ def _projection(points: DataFrame, features: Sequence[str], dims: int) -> list[C
 
 def _grid(points: DataFrame, id_col: str, features: Sequence[str], dims: int, shift: float = 0.0):
     """Projected points with their cell coordinates, and the grid's shape."""
-    checkpoint_root(points.sparkSession)
-    proj = points.select(id_col, *features, *_projection(points, features, dims)).checkpoint(eager=True)
+    proj = stored(points.select(id_col, *features, *_projection(points, features, dims)), "neighbours")
     stats = proj.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.min(f"_p{d}").alias(f"lo{d}") for d in range(dims)],
@@ -159,7 +158,7 @@ def knn_exact(
     kth = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == k).select(
         F.col("id_a").alias(id_col), F.col("_d2").alias("_radius2")
     )
-    bounded = grid.join(kth, id_col, "left").checkpoint(eager=True)
+    bounded = stored(grid.join(kth, id_col, "left"), "neighbours")
     # Slightly widened so that rounding in the projection never drops a
     # point lying exactly on the box's edge.
     radius = F.sqrt(F.col("_radius2").cast("double")) * F.lit(1.0 + 1e-9) + F.lit(1e-6)

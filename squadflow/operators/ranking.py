@@ -23,7 +23,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from squadflow.session import checkpoint_root
+from squadflow.session import stored
 
 
 def _col(c: str | Column) -> Column:
@@ -200,7 +200,6 @@ def global_row_number(
     to be deterministic.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Stored once, so that the per-partition counts and the numbering below
     # read the same rows instead of recomputing the input.
@@ -209,7 +208,8 @@ def global_row_number(
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-    ).checkpoint(eager=True)
+    )
+    ranged = stored(ranged, "row-number")
     # monotonically_increasing_id puts the partition index in the upper 31 bits
     # and the record position in the lower 33 bits.
     local = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
@@ -234,8 +234,7 @@ def global_dense_rank(
     read twice (for its distinct scores and for the join), and reading stored
     rows is cheaper than recomputing its whole plan from the source files.
     """
-    checkpoint_root(df.sparkSession)
-    table = df.checkpoint(eager=True)
+    table = stored(df, "ranked")
     order = F.desc_nulls_last("_score") if descending else F.asc_nulls_last("_score")
     distinct = table.select(F.col(score).alias("_score")).distinct()
     ranks = global_row_number(distinct, [order], out)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadflow.session import checkpoint_root
+from squadflow.session import stored
 
 
 def _summarise(key: str, capacity: int):
@@ -53,14 +53,12 @@ def heavy_hitters(
     """
     capacity = math.ceil(2.0 / slack)
     eps = 1.0 / (capacity + 1)
-    spark = df.sparkSession
-    checkpoint_root(spark)
     summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
         _summarise(key, capacity), "item long, count long"
     )
-    # The summaries are small (capacity rows per partition); checkpointing
-    # them keeps the single pass over the data when they are read twice.
-    summaries = summaries.checkpoint(eager=True)
+    # The summaries are small (capacity rows per partition); storing them
+    # keeps the single pass over the data when they are read twice.
+    summaries = stored(summaries, "heavy-hitters")
     n = summaries.where(F.col("item").isNull()).select(F.sum("count")).scalar()
     merged = summaries.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("count").alias(out))
     keep = merged.where(F.col(out) >= (F.lit(support - eps) * n))

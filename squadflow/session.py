@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -48,6 +48,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table below the checkpoint root and read it back.
+
+    Cuts lineage like a reliable checkpoint, but computes the plan once (a
+    checkpoint of an uncached plan computes it twice: once to count, once to
+    write) and later reads are columnar scans with pruning.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for.
 
