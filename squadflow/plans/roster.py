@@ -30,14 +30,12 @@ def curated_roster(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_player(df: DataFrame) -> DataFrame:
-    """One row per player id.
+    """One row per player id (lines with equal id are copies of one another).
 
-    Lines with equal id are copies of one another, so removing exact
-    duplicates keeps one line per player.  ``distinct`` hashes whole rows in
-    a hash aggregate with a map-side partial step, which is cheaper than
-    keeping the first of every column per id.
+    Deduplicating on the id alone, rather than on whole rows, lets Catalyst
+    drop every column a later step does not use, down to the Parquet scan.
     """
-    return df.distinct()
+    return df.dropDuplicates(["id"])
 
 
 def with_club(df: DataFrame) -> DataFrame:

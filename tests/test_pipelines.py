@@ -64,3 +64,22 @@ def test_csv_ingest_round_trip(spark):
     assert diff.count() == 0
     assert dict(curated.dtypes)["value"] == "double"
     assert curated.where(F.col("value").isNotNull()).count() > 0
+
+
+def test_stream_resumes_with_state_after_a_restart(spark):
+    from pyspark.sql import functions as F
+
+    from squadflow.streaming.hourly_changes import run_hourly_counts
+
+    path = data_folder("sf0.01")
+    changes = tables.roster_deltas(spark, path)
+    work = tempfile.mkdtemp(prefix="squadflow-stream-")
+    source, state, result = f"{work}/incoming", f"{work}/state", f"{work}/result"
+    # Two deliveries: the second holds later files, including rows that are late for the first's hours.
+    changes.where(F.col("delta_date") <= "2024-08-15").write.parquet(source)
+    first = run_hourly_counts(spark, source, changes.schema, state, result)
+    assert first.count() > 0
+    changes.where(F.col("delta_date") > "2024-08-15").write.mode("append").parquet(source)
+    resumed = run_hourly_counts(spark, source, changes.schema, state, result)
+    expected = duckdb_rows(path, streaming.reference_sql("stream_hourly_change_counts"))
+    assert_same_rows(resumed, expected)
