@@ -14,7 +14,7 @@ neither grow their plans nor lose work when an executor is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from squadflow.session import stored
@@ -53,7 +53,8 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     Returns (node, component).  Nodes are compared in their column's
     natural order (code-point order for strings).
     """
-    e = stored(_undirected(edges, src, dst), "components")
+    links = stored(edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")), "components")
+    e = stored(_undirected(links, "_src", "_dst"), "components")
     for _ in range(max_rounds):
         star = stored(_small_star(_large_star(e)), "components")
         # A fixed point is reached when a round changes no edge.
@@ -63,7 +64,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    nodes = _undirected(edges, src, dst).select(F.col("u").alias("node")).distinct()
+    nodes = links.select(F.col("_src").alias("node")).union(links.select(F.col("_dst").alias("node"))).distinct()
     # After convergence every non-root node has exactly one link: to its root.
     roots = e.groupBy("u").agg(F.min("v").alias("v"))
     labelled = nodes.join(roots, nodes["node"] == roots["u"], "left")
@@ -78,20 +79,18 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-9,
     max_rounds: int = 1000,
-    rounds_per_check: int = 1,
 ) -> DataFrame:
     """PageRank of the nodes of a weighted directed graph.
 
     score(B) = (1 - d) / N + d * (sum over A of score(A) * w(A, B) / out(A)
     + sum over nodes A without out-edges of score(A) / N), scores summing to
-    1.  Iterates until the L1 change of one round is below ``tol``, checked
-    every ``rounds_per_check`` rounds.  Every round is stored, which
-    keeps each round's plan a single join and aggregate over stored rows.
-    Returns (node, score).
+    1.  Iterates until the L1 change of one round is below ``tol``.  Every
+    round is stored, which keeps its plan a single join and aggregate over
+    stored rows.  Returns (node, score).
     """
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), w.alias("w"))
-    e = e.groupBy("a", "b").agg(F.sum("w").alias("w"))
+    e = stored(e.groupBy("a", "b").agg(F.sum("w").alias("w")), "pagerank")
     out = e.groupBy("a").agg(F.sum("w").alias("out"))
     trans = stored(e.join(out, "a").select("a", "b", (F.col("w") / F.col("out")).alias("p")), "pagerank")
     nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
@@ -103,28 +102,33 @@ def pagerank(
         return nodes.select("node", F.lit(None).cast("double").alias("score"))
     ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("score"))
     base = (1.0 - damping) / n
+    dangling_mass = nodes.where("dangling").count() / n
 
-    def step(r: DataFrame) -> DataFrame:
-        # ``r`` is always a stored table, so the scalar subquery and the
-        # join below read stored rows instead of re-planning earlier rounds.
-        dangling_mass = r.where("dangling").select(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        flow = trans.join(r.select(F.col("node").alias("a"), "score"), "a").groupBy("b").agg(
+    for _ in range(max_rounds):
+        flow = trans.join(ranks.select(F.col("node").alias("a"), "score"), "a").groupBy("b").agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
         )
-        nxt = r.select("node", "dangling", F.col("score").alias("prev")).join(
+        nxt = ranks.select("node", "dangling", F.col("score").alias("prev")).join(
             flow, F.col("node") == flow["b"], "left"
         )
-        uniform = F.lit(damping / n) * dangling_mass
-        return nxt.select(
+        spread = base + damping * dangling_mass / n
+        nxt = nxt.select(
             "node", "dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0)) + uniform).alias("score"),
+            (F.lit(spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
             "prev",
         )
-
-    for done in range(1, max_rounds + 1):
-        ranks = stored(step(ranks.select("node", "dangling", "score")), "pagerank")
-        if done % rounds_per_check == 0 or done == max_rounds:
-            delta = ranks.select(F.sum(F.abs(F.col("score") - F.col("prev")))).first()[0]
-            if delta < tol:
-                break
+        # The write of each round also yields, as observed metrics, the
+        # dangling mass the next round spreads and this round's L1 change,
+        # so a round is a single Spark job over stored rows.
+        metrics = Observation()
+        nxt = nxt.observe(
+            metrics,
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("dangling"),
+            F.sum(F.abs(F.col("score") - F.col("prev"))).alias("change"),
+        )
+        ranks = stored(nxt, "pagerank").select("node", "dangling", "score")
+        observed = metrics.get
+        dangling_mass = observed["dangling"]
+        if observed["change"] < tol:
+            break
     return ranks.select("node", "score")

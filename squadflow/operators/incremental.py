@@ -76,7 +76,7 @@ def number_within(
     )
 
 
-def version_history(
+def numbered_versions(
     base: DataFrame,
     changes: DataFrame,
     key: str,
@@ -84,13 +84,10 @@ def version_history(
     columns: Sequence[str],
     bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
-    """Type-2 history: every version of each key with the interval it was current.
+    """Every version of each key: (key, version_no, valid_from, columns...).
 
     The base row of a key (if any) is version 0 with an open start; each
     distinct change (by ``order``) follows in ``order``, numbered from 1.
-    ``valid_to`` is the next version's ``valid_from``; the last version is
-    current.  Consecutive versions are paired with an equi-join on
-    (key, version_no), which spreads a hot key over all its versions.
     """
     distinct = changes.dropDuplicates([key, order]).select(key, order, *columns)
     numbered = number_within(distinct, [key], order, time_bucket(order, bucket_seconds), "version_no")
@@ -98,6 +95,25 @@ def version_history(
         key, F.lit(None).cast("timestamp").alias(order), *columns
     ).withColumn("version_no", F.lit(0))
     versions = numbered.unionByName(base_v).withColumnRenamed(order, "valid_from")
+    return versions.select(key, "version_no", "valid_from", *columns)
+
+
+def version_history(
+    base: DataFrame,
+    changes: DataFrame,
+    key: str,
+    order: str,
+    columns: Sequence[str],
+    bucket_seconds: int = BUCKET_SECONDS,
+) -> DataFrame:
+    """Type-2 history: every version of each key with the interval it was current.
+
+    Versions are those of ``numbered_versions``.  ``valid_to`` is the next
+    version's ``valid_from``; the last version is current.  Consecutive
+    versions are paired with an equi-join on (key, version_no), which spreads
+    a hot key over all its versions.
+    """
+    versions = numbered_versions(base, changes, key, order, columns, bucket_seconds)
     following = versions.select(
         key, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from squadflow.functions.dates import utc_day
-from squadflow.operators.incremental import consecutive_pairs, upsert_latest, version_history
+from squadflow.operators.incremental import consecutive_pairs, numbered_versions, upsert_latest, version_history
 from squadflow.operators.sketches import heavy_hitters
 from squadflow.plans.lineups import strongest_formation
 from squadflow.plans.questions import (
@@ -78,9 +78,15 @@ def roster_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     return history_of(tables.roster_raw(spark, folder), tables.roster_deltas(spark, folder))
 
 
-def club_moves(history: DataFrame) -> DataFrame:
-    """Club changes between consecutive versions (NULL counts as a value)."""
-    pairs = consecutive_pairs(history, "id", "version_no", ["club"])
+def club_moves(raw: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Club changes between consecutive versions of each player (NULL counts as a value).
+
+    Versions are numbered once and paired with a single equi-join on
+    (id, version_no).
+    """
+    base = one_per_player(raw.select("id", "club"))
+    versions = numbered_versions(base, deltas.select("id", "updated_at", "club"), "id", "updated_at", ["club"])
+    pairs = consecutive_pairs(versions, "id", "version_no", ["club"])
     moved = pairs.where(~F.col("prev_club").eqNullSafe(F.col("club")))
     return moved.select(
         "id", F.col("prev_club").alias("from_club"), F.col("club").alias("to_club"),

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from squadflow.functions.football import club_present
 from squadflow.operators.graph import connected_components, pagerank
-from squadflow.plans.deltas import club_moves, history_of
+from squadflow.plans.deltas import club_moves
 from squadflow.sources import tables
 
 
 def transfer_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Every club change of a player from one version to the next (NULL counts as a value)."""
-    return club_moves(history_of(tables.roster_raw(spark, folder), tables.roster_deltas(spark, folder)))
+    return club_moves(tables.roster_raw(spark, folder), tables.roster_deltas(spark, folder))
 
 
 def _real(col: str):
