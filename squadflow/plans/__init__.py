@@ -10,6 +10,6 @@ to test the Spark plan against an independent engine.
 from importlib.resources import files
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     """The SQL statement stating what job ``name`` returns."""
     return (files(__package__) / f"{name}.sql").read_text()

@@ -150,12 +150,12 @@ def test_pagerank_matches_power_iteration(spark):
 
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_similar_players_approx_recall(spark, folder):
-    from squadflow.plans import reference_sql, similarity
+    from squadflow.plans import sql_statement, similarity
 
     from .compare import duckdb_rows
 
     path = data_folder(folder)
-    exact = duckdb_rows(path, reference_sql("similar_players_exact"))
+    exact = duckdb_rows(path, sql_statement("similar_players_exact"))
     fifth = exact[exact.neighbour_rank == 5].set_index("id")["distance"].to_dict()
     got = similarity.similar_players_approx(spark, path).toPandas()
     skills = {

@@ -20,7 +20,7 @@ from .conftest import data_folder
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_stream_hourly_counts_match_sql(spark, folder):
     path = data_folder(folder)
-    expected = duckdb_rows(path, streaming.reference_sql("stream_hourly_change_counts"))
+    expected = duckdb_rows(path, streaming.sql_statement("stream_hourly_change_counts"))
     assert_same_rows(stream_hourly_change_counts(spark, path), expected)
     # A second run resumes from the saved state and finds nothing new.
     assert_same_rows(stream_hourly_change_counts(spark, path), expected)
@@ -81,5 +81,5 @@ def test_stream_resumes_with_state_after_a_restart(spark):
     assert first.count() > 0
     changes.where(F.col("delta_date") > "2024-08-15").write.mode("append").parquet(source)
     resumed = run_hourly_counts(spark, source, changes.schema, state, result)
-    expected = duckdb_rows(path, streaming.reference_sql("stream_hourly_change_counts"))
+    expected = duckdb_rows(path, streaming.sql_statement("stream_hourly_change_counts"))
     assert_same_rows(resumed, expected)
