@@ -106,29 +106,32 @@ def quarantine_raw_rows(spark: SparkSession, folder: str, target: str | None = N
 def roster_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per column of the raw file: rows, NULLs, blank texts and distinct non-NULL values.
 
-    The file is unpivoted to (column, value-as-text) and reduced to distinct
-    values per column with a partial aggregate, so each column's cost is its
-    number of distinct values; one final aggregate produces the profile.
+    The file is unpivoted to (column ordinal, value as text) and reduced to
+    distinct values per column with a partial aggregate, so each column's
+    cost is its number of distinct values; one final aggregate per column
+    produces the profile.  Column names and text flags are attached from the
+    schema afterwards, so shuffled rows carry only the ordinal and the value.
     """
     raw = tables.roster_raw(spark, folder)
+    names = [name for name, _ in raw.dtypes]
+    text = [dtype == "string" for _, dtype in raw.dtypes]
     cells = F.explode(F.array(*[
-        F.struct(
-            F.lit(i + 1).alias("ordinal"),
-            F.lit(name).alias("column_name"),
-            F.lit(dtype == "string").alias("is_text"),
-            F.col(f"`{name}`").cast("string").alias("v"),
-        )
-        for i, (name, dtype) in enumerate(raw.dtypes)
+        F.struct(F.lit(i + 1).alias("ordinal"), F.col(f"`{name}`").cast("string").alias("v"))
+        for i, name in enumerate(names)
     ])).alias("c")
-    long = raw.select(cells).select("c.*")
-    distinct = long.groupBy("ordinal", "column_name", "is_text", "v").agg(F.count(F.lit(1)).alias("n"))
-    blank = F.col("is_text") & F.col("v").rlike(r"^\s*$")
-    return distinct.groupBy("column_name", "ordinal").agg(
+    distinct = raw.select(cells).select("c.*").groupBy("ordinal", "v").agg(F.count(F.lit(1)).alias("n"))
+    is_text = F.element_at(F.array(*[F.lit(t) for t in text]), F.col("ordinal"))
+    blank = is_text & F.col("v").rlike(r"^\s*$")
+    profile = distinct.groupBy("ordinal").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(blank, F.col("n"))), F.lit(0)).alias("blanks"),
         F.count("v").alias("distinct_values"),
-    ).select("column_name", "ordinal", "rows", "nulls", "blanks", "distinct_values")
+    )
+    column_name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("ordinal"))
+    return profile.select(
+        column_name.alias("column_name"), "ordinal", "rows", "nulls", "blanks", "distinct_values"
+    )
 
 
 def club_name_variants(spark: SparkSession, folder: str) -> DataFrame:
