@@ -49,6 +49,21 @@ CLUB_PLACEHOLDER = "Null"
 # The line-up rule the analysis questions use.
 DEFAULT_FORMATION = "4-4-2"
 
+# The 4-4-2 rule as (position, slot, quota): 17 eligible positions folded into
+# 9 slots whose quotas total 11.  The formations table carries the same rule;
+# this copy lets the line-up operators run on a players table alone.
+FOUR_FOUR_TWO = (
+    ("GK", "GK", 1),
+    ("RB", "RB", 1),
+    ("LB", "LB", 1),
+    ("CB", "CB", 2), ("RCB", "CB", 2), ("LCB", "CB", 2),
+    ("RM", "RM", 1), ("RWM", "RM", 1),
+    ("LM", "LM", 1), ("LWM", "LM", 1),
+    ("CM", "CM", 2), ("RCM", "CM", 2), ("LCM", "CM", 2),
+    ("CF", "CF", 1), ("RF", "CF", 1), ("LF", "CF", 1),
+    ("ST", "ST", 1),
+)
+
 
 def club_present(club: str | Column = "club") -> Column:
     """True when the club is a real value: neither NULL nor the placeholder text."""

@@ -35,12 +35,22 @@ def sort_rows(df: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     return df.orderBy(*by)
 
 
-def top_rows(df: DataFrame, order: Sequence[str | Column], k: int = 1) -> DataFrame:
-    """The first ``k`` rows in a total order.
+def top_rows(
+    df: DataFrame,
+    measure: str | Sequence[str | Column],
+    tiebreak: Sequence[str | Column] = (),
+    k: int = 1,
+) -> DataFrame:
+    """The first ``k`` rows: largest ``measure`` first, ties by ``tiebreak`` ascending.
 
-    Planned as ``TakeOrderedAndProject``: each partition keeps its own top
-    ``k`` and only those rows meet in the final merge.
+    ``measure`` may also be a full list of sort expressions.  Planned as
+    ``TakeOrderedAndProject``: each partition keeps its own top ``k`` and
+    only those rows meet in the final merge.
     """
+    if isinstance(measure, str):
+        order = [F.desc(measure), *[F.asc(t) if isinstance(t, str) else t for t in tiebreak]]
+    else:
+        order = list(measure)
     return df.orderBy(*order).limit(k)
 
 

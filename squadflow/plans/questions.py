@@ -130,7 +130,7 @@ def position_wages(players: DataFrame) -> DataFrame:
 
 def position_with_best_wage(players: DataFrame) -> DataFrame:
     """The position with the highest mean wage, ties to the smallest text."""
-    return top_rows(position_wages(players), [F.desc("mean_wage"), F.asc("position")], 1).select(
+    return top_rows(position_wages(players), "mean_wage", ["position"], k=1).select(
         "position", "mean_wage"
     )
 

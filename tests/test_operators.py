@@ -106,6 +106,7 @@ def test_small_roster_questions(spark):
     assert leaders == [("Alder", 1), ("Birch", 1)]
     best = lineups.strongest_formation(players, _rules(spark)).collect()
     assert [(r.club, r.mean_overall, r.selected) for r in best] == [("Birch", 84.0, 2)]
+    assert lineups.strongest_formation(players).collect() == best
     money = questions.value_vs_wage(players).first()
     assert (money.value_club, money.value_total, money.wage_club, money.wage_total, money.same_club) == (
         "Alder", 84500.0, "Birch", 420.0, False)
