@@ -26,10 +26,6 @@ from pyspark.sql import functions as F
 from squadflow.session import stored
 
 
-def _col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def sort_rows(df: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     """Globally sort a table (range-partitioned sort)."""
     return df.orderBy(*by)
