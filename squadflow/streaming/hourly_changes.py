@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,7 +72,15 @@ def run_hourly_counts(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(output)
+    try:
+        return spark.read.parquet(output)
+    except AnalysisException:
+        # No file has arrived yet, so no micro-batch has written a result.
+        return spark.createDataFrame([], hourly_counts_schema())
+
+
+def hourly_counts_schema() -> str:
+    return "window_start timestamp, window_end timestamp, changes long, players long"
 
 
 def stream_hourly_change_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +91,14 @@ def stream_hourly_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     later run over the same folder resumes from the saved state.
     """
     source = table_path(folder, ROSTER_DELTAS)
-    schema = spark.read.parquet(source).schema
+    current = spark.read.parquet(source)
     tag = hashlib.sha1(source.encode()).hexdigest()[:16]
     base = f"{checkpoint_root(spark)}/streams/hourly_change_counts-{STATE_VERSION}-{tag}"
+    # A table stored as one file is picked out of its folder by name; a table
+    # stored as a folder of files (as Spark writes it) is streamed directly.
+    name = f"{ROSTER_DELTAS}.parquet"
+    single_file = all(f.rstrip("/").endswith(f"/{name}") for f in current.inputFiles())
+    stream_dir, glob = (folder.rstrip("/"), name) if single_file else (source, None)
     return run_hourly_counts(
-        spark, folder.rstrip("/"), schema, f"{base}/checkpoint", f"{base}/result", f"{ROSTER_DELTAS}.parquet"
+        spark, stream_dir, current.schema, f"{base}/checkpoint", f"{base}/result", glob
     )

@@ -13,7 +13,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from squadflow import streaming
 from squadflow.plans import clubs, deltas, lineups, questions, sql_statement, transfers
+from squadflow.streaming.hourly_changes import stream_hourly_change_counts
 
 from .compare import assert_same_rows, duckdb_rows
 from .conftest import data_folder
@@ -76,3 +78,8 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql_under_skew(spark, skewed, name):
     assert_same_rows(JOBS[name](spark, skewed), duckdb_rows(skewed, sql_statement(name)))
+
+
+def test_stream_over_a_folder_table_under_skew(spark, skewed):
+    expected = duckdb_rows(skewed, streaming.sql_statement("stream_hourly_change_counts"))
+    assert_same_rows(stream_hourly_change_counts(spark, skewed), expected)
