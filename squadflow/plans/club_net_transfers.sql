@@ -3,7 +3,7 @@ WITH base AS (
     SELECT DISTINCT id, CAST(NULL AS TIMESTAMP) AS valid_from, 0 AS version_no, club FROM roster_raw
 ),
 changes AS (
-    SELECT DISTINCT id, CAST(updated_at AS TIMESTAMP) AS valid_from, club FROM roster_deltas
+    SELECT DISTINCT id, timezone('UTC', updated_at) AS valid_from, club FROM roster_deltas
 ),
 versions AS (
     SELECT * FROM base

@@ -1,6 +1,6 @@
 -- Per file day: rows, distinct changes, repeats, distinct players, first-seen players and late rows.
 WITH d AS (
-    SELECT id, delta_date, CAST(updated_at AS TIMESTAMP) AS ts FROM roster_deltas
+    SELECT id, delta_date, timezone('UTC', updated_at) AS ts FROM roster_deltas
 ),
 first_seen AS (
     SELECT id, min(delta_date) AS delta_date FROM d GROUP BY id

@@ -6,7 +6,7 @@ latest AS (
     SELECT * FROM roster_deltas
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1
 )
-SELECT * EXCLUDE (updated_at, delta_date), CAST(updated_at AS TIMESTAMP) AS updated_at, delta_date
+SELECT * EXCLUDE (updated_at, delta_date), timezone('UTC', updated_at) AS updated_at, delta_date
 FROM (
     SELECT * FROM latest
     UNION ALL BY NAME

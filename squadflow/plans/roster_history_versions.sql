@@ -4,7 +4,7 @@ WITH base AS (
     FROM roster_raw
 ),
 changes AS (
-    SELECT DISTINCT id, CAST(updated_at AS TIMESTAMP) AS valid_from, club, position, overall, value, wage
+    SELECT DISTINCT id, timezone('UTC', updated_at) AS valid_from, club, position, overall, value, wage
     FROM roster_deltas
 ),
 numbered AS (

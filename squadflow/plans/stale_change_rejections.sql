@@ -1,6 +1,6 @@
 -- Changes older than a change of the same player delivered in an earlier file.
 WITH d AS (
-    SELECT DISTINCT id, CAST(updated_at AS TIMESTAMP) AS updated_at, delta_date FROM roster_deltas
+    SELECT DISTINCT id, timezone('UTC', updated_at) AS updated_at, delta_date FROM roster_deltas
 ),
 judged AS (
     SELECT l.id, l.updated_at, l.delta_date,

@@ -13,7 +13,8 @@ TABLES = ("roster_raw", "roster_deltas", "formations")
 
 def duckdb_rows(folder: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session: the statements must not depend on the session time zone.
+    con.execute("SET TimeZone = 'America/Sao_Paulo'")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.isdir(path):

@@ -25,6 +25,8 @@ from .conftest import data_folder
 def skewed(spark):
     src = data_folder("sf0.001")
     out = tempfile.mkdtemp(prefix="squadflow-skew-")
+    # Store change times as UTC-adjusted microsecond timestamps, as the given tables do.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     raw = spark.read.parquet(f"{src}/roster_raw.parquet")
     hot = raw.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(2)))).select(
         *[
