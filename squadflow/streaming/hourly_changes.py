@@ -16,6 +16,8 @@ provider.
 from __future__ import annotations
 
 import hashlib
+import os
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -91,14 +93,19 @@ def stream_hourly_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     later run over the same folder resumes from the saved state.
     """
     source = table_path(folder, ROSTER_DELTAS)
-    current = spark.read.parquet(source)
+    schema = spark.read.parquet(source).schema
     tag = hashlib.sha1(source.encode()).hexdigest()[:16]
     base = f"{checkpoint_root(spark)}/streams/hourly_change_counts-{STATE_VERSION}-{tag}"
     # A table stored as one file is picked out of its folder by name; a table
     # stored as a folder of files (as Spark writes it) is streamed directly.
     name = f"{ROSTER_DELTAS}.parquet"
-    single_file = all(f.rstrip("/").endswith(f"/{name}") for f in current.inputFiles())
-    stream_dir, glob = (folder.rstrip("/"), name) if single_file else (source, None)
-    return run_hourly_counts(
-        spark, stream_dir, current.schema, f"{base}/checkpoint", f"{base}/result", glob
-    )
+    stream_dir, glob = (folder.rstrip("/"), name) if _is_local_file(source) else (source, None)
+    return run_hourly_counts(spark, stream_dir, schema, f"{base}/checkpoint", f"{base}/result", glob)
+
+
+def _is_local_file(path: str) -> bool:
+    """True for a single file on local disk; tables on shared storage are folders."""
+    parsed = urlparse(path)
+    if parsed.scheme not in ("", "file"):
+        return False
+    return os.path.isfile(parsed.path if parsed.scheme else path)
