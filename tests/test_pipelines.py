@@ -40,6 +40,15 @@ def test_daily_run_answers_and_load(spark):
     assert sorted(r.rank for r in out if r.question == "striker_top_skills") == [1, 2, 3, 4, 5]
 
 
+def test_daily_run_resumes_from_committed_steps(spark):
+    path = data_folder("sf0.001")
+    run = tempfile.mkdtemp(prefix="squadflow-run-") + "/run"
+    first = sorted(map(tuple, daily_run.run_daily(spark, path, run_folder=run).collect()), key=repr)
+    # A second run into the same folder reuses the committed tables and gives the same answers.
+    again = sorted(map(tuple, daily_run.run_daily(spark, path, run_folder=run).collect()), key=repr)
+    assert first == again
+
+
 def test_partial_load_is_incomplete(spark):
     source = export.export_roster_extract(spark, data_folder("sf0.001"))
     check = export.verify_load(source, source.limit(3)).first()
