@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from squadflow.functions.dates import utc_day
 from squadflow.functions.football import DEFAULT_FORMATION
+from squadflow.functions.money import exact_sum, money_thousands
 from squadflow.operators.incremental import consecutive_pairs, numbered_versions, upsert_latest, version_history
 from squadflow.operators.sketches import heavy_hitters
 from squadflow.plans.lineups import strongest_formation
@@ -28,7 +29,7 @@ from squadflow.plans.questions import (
     striker_attributes,
     value_vs_wage,
 )
-from squadflow.plans.roster import curate, lineup_rules, one_per_player
+from squadflow.plans.roster import curate, lineup_rules, one_per_player, with_club
 from squadflow.sources import tables
 
 # Columns kept in the version history besides the interval.
@@ -219,6 +220,31 @@ def current_striker_top_skills(spark: SparkSession, folder: str) -> DataFrame:
     return striker_attributes(current_curated(spark, folder))
 
 
+def club_value_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Each club's squad size and value in the base file against the roster after all change files.
+
+    One row per player on each side (base lines are copies per id; the
+    current roster has one row per id).  Clubs are exact texts, NULL and the
+    placeholder left out; a club present on one side only has NULL on the
+    other.  ``value_change`` treats a missing side's total as 0.
+    """
+    base = with_club(one_per_player(tables.roster_raw(spark, folder).select("id", "club", "value")))
+    current = with_club(replay_all_deltas(spark, folder).select("id", "club", "value"))
+    before = base.groupBy("club").agg(
+        F.count(F.lit(1)).alias("base_players"), exact_sum(money_thousands("value")).alias("base_value_total")
+    )
+    after = current.groupBy("club").agg(
+        F.count(F.lit(1)).alias("current_players"),
+        exact_sum(money_thousands("value")).alias("current_value_total"),
+    )
+    both = before.join(after, "club", "full")
+    change = F.coalesce("current_value_total", F.lit(0.0)) - F.coalesce("base_value_total", F.lit(0.0))
+    return both.select(
+        "club", "base_players", "current_players", "base_value_total", "current_value_total",
+        change.alias("value_change"),
+    )
+
+
 def rating_movers(spark: SparkSession, folder: str) -> DataFrame:
     """Players whose overall differs between the base file and the current roster."""
     base = one_per_player(tables.roster_raw(spark, folder).select("id", "overall")).withColumnRenamed(
