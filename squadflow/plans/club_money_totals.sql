@@ -8,7 +8,7 @@ WITH curated AS (
     FROM roster_raw
 ),
 money AS (
-    SELECT club, count(*) AS players, sum(value) AS value_total, sum(wage) AS wage_total
+    SELECT club, count(*) AS players, CAST(sum(CAST(value AS DECIMAL(30, 9))) AS DOUBLE) AS value_total, CAST(sum(CAST(wage AS DECIMAL(30, 9))) AS DOUBLE) AS wage_total
     FROM curated WHERE club IS NOT NULL AND club <> 'Null' GROUP BY club
 )
 SELECT club, players, value_total, wage_total,

@@ -10,11 +10,11 @@ current AS (
     SELECT * FROM base WHERE id NOT IN (SELECT id FROM latest)
 ),
 before AS (
-    SELECT club, count(*) AS base_players, sum(CAST(TRY_CAST(NULLIF(regexp_extract(value, '\d+(\.\d+)?', 0), '') AS DECIMAL(27, 9)) * (CASE WHEN value LIKE '%M' THEN 1000 ELSE 1 END) AS DOUBLE)) AS base_value_total
+    SELECT club, count(*) AS base_players, CAST(sum(CAST(CAST(TRY_CAST(NULLIF(regexp_extract(value, '\d+(\.\d+)?', 0), '') AS DECIMAL(27, 9)) * (CASE WHEN value LIKE '%M' THEN 1000 ELSE 1 END) AS DOUBLE) AS DECIMAL(30, 9))) AS DOUBLE) AS base_value_total
     FROM base WHERE club IS NOT NULL AND club <> 'Null' GROUP BY club
 ),
 after AS (
-    SELECT club, count(*) AS current_players, sum(CAST(TRY_CAST(NULLIF(regexp_extract(value, '\d+(\.\d+)?', 0), '') AS DECIMAL(27, 9)) * (CASE WHEN value LIKE '%M' THEN 1000 ELSE 1 END) AS DOUBLE)) AS current_value_total
+    SELECT club, count(*) AS current_players, CAST(sum(CAST(CAST(TRY_CAST(NULLIF(regexp_extract(value, '\d+(\.\d+)?', 0), '') AS DECIMAL(27, 9)) * (CASE WHEN value LIKE '%M' THEN 1000 ELSE 1 END) AS DOUBLE) AS DECIMAL(30, 9))) AS DOUBLE) AS current_value_total
     FROM current WHERE club IS NOT NULL AND club <> 'Null' GROUP BY club
 )
 SELECT coalesce(b.club, a.club) AS club, b.base_players, a.current_players, b.base_value_total,

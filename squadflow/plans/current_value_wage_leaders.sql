@@ -9,7 +9,7 @@ current AS (
     SELECT DISTINCT id, club, value, wage FROM roster_raw WHERE id NOT IN (SELECT id FROM latest)
 ),
 money AS (
-    SELECT club, sum(CAST(TRY_CAST(NULLIF(regexp_extract(value, '\d+(\.\d+)?', 0), '') AS DECIMAL(27, 9)) * (CASE WHEN value LIKE '%M' THEN 1000 ELSE 1 END) AS DOUBLE)) AS value_total, sum(CAST(TRY_CAST(NULLIF(regexp_extract(wage, '\d+(\.\d+)?', 0), '') AS DECIMAL(27, 9)) * (CASE WHEN wage LIKE '%M' THEN 1000 ELSE 1 END) AS DOUBLE)) AS wage_total
+    SELECT club, CAST(sum(CAST(CAST(TRY_CAST(NULLIF(regexp_extract(value, '\d+(\.\d+)?', 0), '') AS DECIMAL(27, 9)) * (CASE WHEN value LIKE '%M' THEN 1000 ELSE 1 END) AS DOUBLE) AS DECIMAL(30, 9))) AS DOUBLE) AS value_total, CAST(sum(CAST(CAST(TRY_CAST(NULLIF(regexp_extract(wage, '\d+(\.\d+)?', 0), '') AS DECIMAL(27, 9)) * (CASE WHEN wage LIKE '%M' THEN 1000 ELSE 1 END) AS DOUBLE) AS DECIMAL(30, 9))) AS DOUBLE) AS wage_total
     FROM current WHERE club IS NOT NULL AND club <> 'Null' GROUP BY club
 ),
 v AS (SELECT club, value_total FROM money WHERE value_total IS NOT NULL ORDER BY value_total DESC, club LIMIT 1),

@@ -6,8 +6,8 @@ WITH curated AS (
 clubs AS (
     SELECT club,
            count(*) FILTER (WHERE value IS NOT NULL AND wage IS NOT NULL) AS priced,
-           sum(value) FILTER (WHERE value IS NOT NULL AND wage IS NOT NULL) AS value_total,
-           sum(wage) FILTER (WHERE value IS NOT NULL AND wage IS NOT NULL) AS wage_total
+           CAST(sum(CAST(value AS DECIMAL(30, 9))) FILTER (WHERE value IS NOT NULL AND wage IS NOT NULL) AS DOUBLE) AS value_total,
+           CAST(sum(CAST(wage AS DECIMAL(30, 9))) FILTER (WHERE value IS NOT NULL AND wage IS NOT NULL) AS DOUBLE) AS wage_total
     FROM curated GROUP BY club
 ),
 ratios AS (
