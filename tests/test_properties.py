@@ -28,7 +28,8 @@ rosters = st.lists(player, min_size=0, max_size=40)
 
 SCHEMA = "id long, club string, position string, preferred_foot string, age int, overall int, " \
          "value double, wage double"
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(max_examples=15, deadline=None, derandomize=True,
+                    suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
 def _frame(spark, rows, partitions):
