@@ -236,7 +236,7 @@ def global_dense_rank(
     """Dense rank over the whole table, best first by default, NULL ranked last.
 
     Ranks the distinct scores with ``global_row_number`` and joins them back
-    on the score (NULL-safe).  The ranked table is checkpointed first: it is
+    on the score (NULL-safe).  The ranked table is stored first: it is
     read twice (for its distinct scores and for the join), and reading stored
     rows is cheaper than recomputing its whole plan from the source files.
     """
