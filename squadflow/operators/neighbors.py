@@ -3,13 +3,15 @@
 Points are projected onto their top principal directions.  Projection onto
 orthonormal directions never lengthens a distance, so two points whose
 projections differ by more than r in any direction are more than r apart.
-The projected space is cut into a grid of cubic cells sized for a handful of
-points each, and the search runs as equi-joins on cell keys:
+The projected space is cut into grids of cubic cells, and the search runs as
+equi-joins on cell keys:
 
-1. *Candidates*: each point meets the points of its own and adjacent cells;
+1. *Candidates*: on a grid fine enough that a point shares its cell with a
+   handful of others, each point meets the points of its own and adjacent cells;
    the k-th smallest true distance among them bounds the point's k-th
    nearest-neighbour distance from above (no bound when it met fewer than k).
-2. *Exact pass*: each point meets every point in the cells that intersect
+2. *Exact pass*: on a grid with cells about as wide as a typical bound,
+   each point meets every point in the cells that intersect
    the box of half-width r around its projection (the whole grid when
    unbounded), and keeps the k nearest by true distance, ties to the smaller
    id.  Every point within distance r lies in that box, so the result is
@@ -32,8 +34,8 @@ from pyspark.sql import functions as F
 
 from squadflow.session import stored
 
-# Points per grid cell the grid is sized for.
-CELL_POINTS = 8
+# Average number of points sharing a cell that the candidate grid is sized for.
+CELL_MATES = 16
 
 
 def _squared_distance(features: Sequence[str], left: str = "a", right: str = "b") -> Column:
@@ -60,25 +62,52 @@ def _projection(points: DataFrame, features: Sequence[str], dims: int) -> list[C
     return cols
 
 
-def _grid(points: DataFrame, id_col: str, features: Sequence[str], dims: int, shift: float = 0.0):
-    """Projected points with their cell coordinates, and the grid's shape."""
+def _project(points: DataFrame, id_col: str, features: Sequence[str], dims: int):
+    """Stored points with their projections, their count and the projections' bounds."""
     proj = stored(points.select(id_col, *features, *_projection(points, features, dims)), "neighbours")
     stats = proj.agg(
         F.count(F.lit(1)).alias("n"),
         *[F.min(f"_p{d}").alias(f"lo{d}") for d in range(dims)],
         *[F.max(f"_p{d}").alias(f"hi{d}") for d in range(dims)],
     ).first()
-    n = stats["n"]
-    extents = [max(stats[f"hi{d}"] - stats[f"lo{d}"], 1e-9) for d in range(dims)]
-    width = (math.prod(extents) * CELL_POINTS / max(n, 1)) ** (1.0 / dims)
-    width = max(width, max(extents) / 1000.0)
-    origin = [stats[f"lo{d}"] - shift * width for d in range(dims)]
-    counts = [int(math.floor(extents[d] / width + shift)) + 1 for d in range(dims)]
-    cells = [
-        F.floor((F.col(f"_p{d}") - F.lit(origin[d])) / F.lit(width)).cast("long").alias(f"_c{d}")
-        for d in range(dims)
+    lo = [stats[f"lo{d}"] or 0.0 for d in range(dims)]
+    hi = [stats[f"hi{d}"] or 0.0 for d in range(dims)]
+    return proj, stats["n"], lo, hi
+
+
+def _cell_columns(width: float, origin: Sequence[float], prefix: str = "_c") -> list[Column]:
+    return [
+        F.floor((F.col(f"_p{d}") - F.lit(origin[d])) / F.lit(width)).cast("long").alias(f"{prefix}{d}")
+        for d in range(len(origin))
     ]
-    return proj.select("*", *cells), width, origin, counts
+
+
+def _grid(proj: DataFrame, lo: Sequence[float], hi: Sequence[float], width: float, shift: float = 0.0):
+    """Projected points with their cell coordinates, and the grid's origin and shape."""
+    origin = [lo[d] - shift * width for d in range(len(lo))]
+    counts = [int(math.floor((hi[d] - origin[d]) / width)) + 1 for d in range(len(lo))]
+    return proj.select("*", *_cell_columns(width, origin)), origin, counts
+
+
+def _candidate_width(proj: DataFrame, n: int, lo: Sequence[float], hi: Sequence[float]) -> float:
+    """A cell width at which a point shares its cell with about ``CELL_MATES`` others.
+
+    Starts from the width a uniform spread would need and halves it while
+    the points' cells are fuller than that: clustered data leaves most of
+    the bounding box empty.  Each step is one aggregate over the stored
+    projections.
+    """
+    dims = len(lo)
+    extents = [max(hi[d] - lo[d], 1e-9) for d in range(dims)]
+    smallest = max(extents) / 1000.0
+    width = max((math.prod(extents) * CELL_MATES / max(n, 1)) ** (1.0 / dims), smallest)
+    while width > smallest:
+        occupancy = proj.groupBy(*_cell_columns(width, lo)).agg(F.count(F.lit(1)).alias("c"))
+        mates = occupancy.select(F.sum(F.col("c") * F.col("c")) / F.sum("c")).first()[0] or 0.0
+        if mates <= 2 * CELL_MATES:
+            break
+        width /= 2
+    return max(width, smallest)
 
 
 def _key(coords: Sequence[Column], counts: Sequence[int]) -> Column:
@@ -135,9 +164,11 @@ def knn_approx(
     ``grids`` shifted grids are searched and their candidates pooled, which
     recovers most neighbours lying across a cell boundary.
     """
+    proj, n, lo, hi = _project(points, id_col, features, dims)
+    width = _candidate_width(proj, n, lo, hi)
     pooled = None
     for g in range(grids):
-        grid, _, _, counts = _grid(points, id_col, features, dims, shift=g / max(grids, 1))
+        grid, _, counts = _grid(proj, lo, hi, width, shift=g / max(grids, 1))
         pairs = _adjacent_pairs(grid, id_col, features, counts, dims)
         pooled = pairs if pooled is None else pooled.unionByName(pairs)
     return _nearest(pooled, id_col, k, out_id)
@@ -151,30 +182,42 @@ def knn_exact(
     dims: int = 3,
     out_id: str = "neighbour_id",
 ) -> DataFrame:
-    """Exact k nearest neighbours (Euclidean), ties to the smaller id, self excluded."""
-    grid, width, origin, counts = _grid(points, id_col, features, dims)
+    """Exact k nearest neighbours (Euclidean), ties to the smaller id, self excluded.
+
+    The candidate pass runs on a fine grid sized by cell occupancy; the exact
+    pass runs on a coarser grid whose cells are about as wide as a typical
+    candidate radius, so a search box spans a few cells per direction.
+    """
+    proj, n, lo, hi = _project(points, id_col, features, dims)
+    width = _candidate_width(proj, n, lo, hi)
+    grid, _, counts = _grid(proj, lo, hi, width)
     cand = _adjacent_pairs(grid, id_col, features, counts, dims)
     w = Window.partitionBy("id_a").orderBy("_d2", "id_b")
     kth = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == k).select(
         F.col("id_a").alias(id_col), F.col("_d2").alias("_radius2")
     )
-    bounded = stored(grid.join(kth, id_col, "left"), "neighbours")
+    bounded = stored(proj.join(kth, id_col, "left"), "neighbours")
+    typical = bounded.select(
+        F.percentile_approx(F.sqrt(F.col("_radius2").cast("double")), 0.5, 1000)
+    ).first()[0]
+    coarse = max(width, typical or width)
+    coarse_grid, origin, counts = _grid(proj, lo, hi, coarse)
     # Slightly widened so that rounding in the projection never drops a
     # point lying exactly on the box's edge.
     radius = F.sqrt(F.col("_radius2").cast("double")) * F.lit(1.0 + 1e-9) + F.lit(1e-6)
     # Cell range of the search box per direction; unbounded points search all cells.
     ranges = []
     for d in range(dims):
-        lo = F.floor((F.col(f"_p{d}") - radius - F.lit(origin[d])) / F.lit(width)).cast("long")
-        hi = F.floor((F.col(f"_p{d}") + radius - F.lit(origin[d])) / F.lit(width)).cast("long")
-        lo = F.coalesce(F.greatest(lo, F.lit(0)), F.lit(0))
-        hi = F.coalesce(F.least(hi, F.lit(counts[d] - 1)), F.lit(counts[d] - 1))
-        ranges.append(F.sequence(lo, hi))
+        lo_cell = F.floor((F.col(f"_p{d}") - radius - F.lit(origin[d])) / F.lit(coarse)).cast("long")
+        hi_cell = F.floor((F.col(f"_p{d}") + radius - F.lit(origin[d])) / F.lit(coarse)).cast("long")
+        lo_cell = F.coalesce(F.greatest(lo_cell, F.lit(0)), F.lit(0))
+        hi_cell = F.coalesce(F.least(hi_cell, F.lit(counts[d] - 1)), F.lit(counts[d] - 1))
+        ranges.append(F.sequence(lo_cell, hi_cell))
     probes = bounded
     for d in range(dims):
         probes = probes.withColumn(f"_q{d}", F.explode(ranges[d]))
     probes = probes.select("*", _key([F.col(f"_q{d}") for d in range(dims)], counts).alias("_cell")).alias("a")
-    data = grid.select("*", _key([F.col(f"_c{d}") for d in range(dims)], counts).alias("_cell")).alias("b")
+    data = coarse_grid.select("*", _key([F.col(f"_c{d}") for d in range(dims)], counts).alias("_cell")).alias("b")
     pairs = probes.join(data, F.col("a._cell") == F.col("b._cell")).where(
         F.col(f"a.{id_col}") != F.col(f"b.{id_col}")
     ).select(
