@@ -37,6 +37,11 @@ from squadflow.session import stored
 # Average number of points sharing a cell that the candidate grid is sized for.
 CELL_MATES = 16
 
+# The same for the approximate search, whose only pass must reach most true
+# neighbours: with two shifted grids it kept 96% of the exact five
+# neighbours of about 3,700 players (sf0.1) at 60% of the exact search's time.
+APPROX_CELL_MATES = 96
+
 
 def _squared_distance(features: Sequence[str], left: str = "a", right: str = "b") -> Column:
     terms = [
@@ -89,8 +94,10 @@ def _grid(proj: DataFrame, lo: Sequence[float], hi: Sequence[float], width: floa
     return proj.select("*", *_cell_columns(width, origin)), origin, counts
 
 
-def _candidate_width(proj: DataFrame, n: int, lo: Sequence[float], hi: Sequence[float]) -> float:
-    """A cell width at which a point shares its cell with about ``CELL_MATES`` others.
+def _candidate_width(
+    proj: DataFrame, n: int, lo: Sequence[float], hi: Sequence[float], mates_target: int = CELL_MATES
+) -> float:
+    """A cell width at which a point shares its cell with about ``mates_target`` others.
 
     Starts from the width a uniform spread would need and halves it while
     the points' cells are fuller than that: clustered data leaves most of
@@ -100,11 +107,11 @@ def _candidate_width(proj: DataFrame, n: int, lo: Sequence[float], hi: Sequence[
     dims = len(lo)
     extents = [max(hi[d] - lo[d], 1e-9) for d in range(dims)]
     smallest = max(extents) / 1000.0
-    width = max((math.prod(extents) * CELL_MATES / max(n, 1)) ** (1.0 / dims), smallest)
+    width = max((math.prod(extents) * mates_target / max(n, 1)) ** (1.0 / dims), smallest)
     while width > smallest:
         occupancy = proj.groupBy(*_cell_columns(width, lo)).agg(F.count(F.lit(1)).alias("c"))
         mates = occupancy.select(F.sum(F.col("c") * F.col("c")) / F.sum("c")).first()[0] or 0.0
-        if mates <= 2 * CELL_MATES:
+        if mates <= 2 * mates_target:
             break
         width /= 2
     return max(width, smallest)
@@ -158,6 +165,7 @@ def knn_approx(
     dims: int = 3,
     grids: int = 2,
     out_id: str = "neighbour_id",
+    cell_mates: int = APPROX_CELL_MATES,
 ) -> DataFrame:
     """Approximate k nearest neighbours: candidates from adjacent grid cells only.
 
@@ -165,7 +173,7 @@ def knn_approx(
     recovers most neighbours lying across a cell boundary.
     """
     proj, n, lo, hi = _project(points, id_col, features, dims)
-    width = _candidate_width(proj, n, lo, hi)
+    width = _candidate_width(proj, n, lo, hi, cell_mates)
     pooled = None
     for g in range(grids):
         grid, _, counts = _grid(proj, lo, hi, width, shift=g / max(grids, 1))

@@ -148,7 +148,7 @@ def test_pagerank_matches_power_iteration(spark):
         assert math.isclose(got[c], score[index[c]], abs_tol=1e-7)
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", [*FOLDERS, "sf0.1"])
 def test_similar_players_approx_recall(spark, folder):
     from squadflow.plans import sql_statement, similarity
 
