@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadflow.llm.decontamination import decontaminate
 from squadflow.llm.mixing import mix_sources
 from squadflow.llm.sharding import shard_documents
 from squadflow.llm.url_filter import judge_urls
@@ -41,3 +42,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document holds passages of, and how many of its words they make up."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = decontaminate(docs, read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
