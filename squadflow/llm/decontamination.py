@@ -12,6 +12,7 @@ LARGEST_SET = 50_000  # benchmark windows that are sent to every task; more are
 
 # Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 GAPS = "".join(map(chr, [*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]))
+GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD_AFTER_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -26,11 +27,17 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.coalesce(F.crc32(text), F.lit(-1)).alias("crc"))
 
 
+def _pair(words: Column, word: Column, i: Column) -> Column:
+    """The hash of a word and the next one; of the word alone at the end."""
+    return F.xxhash64(word, F.get(words, i + 1))
+
+
 def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """(item, length, hash, anchor, passage) of every window of the items' texts.
 
     A window is ten consecutive words; an item of fewer words is one window.
-    The anchor is the window's longest word.
+    The anchor is the hash of the window's longest pair of neighbouring words
+    (of its word, if it has one): random text seldom holds it.
     """
     words = benchmark.select(F.col(item).cast("string").alias("item"), words_of(F.col(text)).alias("words"))
     length = F.least(F.size("words"), F.lit(WINDOW))
@@ -39,23 +46,29 @@ def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "
         F.explode(F.sequence(F.lit(1), F.size("words") - length + 1)).alias("at"),
     )
     passage = F.slice("words", F.col("at"), F.col("length"))
-    longest = F.array_max(F.transform(passage, lambda w: F.struct(F.length(w).alias("chars"), w.alias("word"))))
+    longest = F.array_max(F.filter(
+        F.transform(passage, lambda w, i: F.struct(
+            F.length(F.concat_ws("", w, F.get(passage, i + 1))).alias("chars"), _pair(passage, w, i).alias("hash"), i.alias("i")
+        )),
+        lambda pair: (pair["i"] < F.col("length") - 1) | (F.col("length") == 1),
+    ))
     return starts.select(
-        "item", "length", F.xxhash64(passage).alias("hash"), longest["word"].alias("anchor"),
+        "item", "length", F.xxhash64(passage).alias("hash"), longest["hash"].alias("anchor"),
         F.array_join(passage, " ").alias("passage"),
     ).distinct()
 
 
-def _matches(words: Column, known: dict[int, tuple[list[str], list[int]]]) -> Column:
+def _matches(words: Column, known: dict[int, tuple[list[int], list[int]]]) -> Column:
     """(at, length, passage) of the runs of ``words`` whose hash is that of a known window.
 
-    Only runs around an anchor word are hashed.
+    Only runs around an anchor are hashed.
     """
 
     def of_length(length: int) -> Column:
         anchors, hashes = known[length]
         last = F.size(words) - (length - 1)
-        near = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(anchors), i + 1)))
+        pair = (lambda w, i: _pair(words, w, i)) if length > 1 else (lambda w, i: F.xxhash64(w))
+        near = F.array_compact(F.transform(words, lambda w, i: F.when(pair(w, i).isin(anchors), i + 1)))
         starts = F.flatten(F.transform(near, lambda i: F.sequence(F.greatest(i - (length - 1), F.lit(1)), F.least(i, last))))
         hits = F.filter(F.array_distinct(starts), lambda at: F.xxhash64(F.slice(words, at, length)).isin(hashes))
         spans = F.transform(hits, lambda at: F.struct(
@@ -82,8 +95,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
             n: (sorted({r["anchor"] for r in sample if r["length"] == n}), sorted({r["hash"] for r in sample if r["length"] == n}))
             for n in sorted({r["length"] for r in sample})
         } or {WINDOW: ([], [])}
-        # The one-element array binds the words, so that they are split once for all lambdas.
-        hits = docs.select(key, F.inline(F.transform(F.array(words_of(F.col(text))), lambda w: _matches(w, known))[0]))
+        # The one-element array binds the words, so that they are split once for all lambdas;
+        # the outer form keeps Spark from computing the matches in a filter of its own first.
+        hits = docs.select(key, F.inline_outer(F.transform(F.array(words_of(F.col(text))), lambda w: _matches(w, known))[0]))
         passages = F.broadcast(passages)
     else:
         runs = F.flatten(F.transform(F.array(*map(F.lit, range(1, WINDOW + 1))), lambda n: F.transform(
@@ -115,9 +129,10 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", rem
         "spans", lambda s: F.sequence(s["at"], s["at"] + s["length"] - 1)
     )))
     found = find_passages(docs, benchmark, text).select("text_key", "items", covered.alias("_hit"))
-    words = F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    # Between a gap put before the text and one put after it, gaps outnumber words by one.
+    gaps = F.regexp_count(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(GAP))
     judged = (
-        docs.select(*kept, F.coalesce(words, F.lit(0)).cast("long").alias("n_words"), text_key(F.col(text)).alias("text_key"))
+        docs.select(*kept, F.coalesce(gaps - 1, F.lit(0)).cast("long").alias("n_words"), text_key(F.col(text)).alias("text_key"))
         .join(found, "text_key", "left")
         .withColumn("n_hit", F.coalesce(F.size("_hit"), F.lit(0)).cast("long"))
         .withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
