@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadflow.llm.decontamination import decontaminate
+from squadflow.llm.jaccard import near_duplicates
 from squadflow.llm.language import learn_languages, predict_language
 from squadflow.llm.mixing import mix_sources
 from squadflow.llm.sharding import shard_documents
@@ -62,3 +63,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = learn_languages(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), predict_language(model, F.col("text")).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of each document."""
+    return near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
