@@ -36,10 +36,13 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
         for batch in batches:
+            pending = []
             for text in batch.column(0):
                 if text.is_valid:
                     hashes = shingle_hashes(text.as_buffer()) >> np.uint64(64 - COUNTER_BITS)
-                    np.add.at(total, hashes.astype(np.int64), 1)
+                    pending.append(hashes.astype(np.int64))
+            for start in range(0, len(pending), 512):
+                total += np.bincount(np.concatenate(pending[start : start + 512]), minlength=len(total))
         parts = [part.tobytes() for part in np.split(total, SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names)
 

@@ -10,6 +10,7 @@ from squadflow.llm.jaccard import near_duplicates
 from squadflow.llm.language import learn_languages, predict_language
 from squadflow.llm.mixing import mix_sources
 from squadflow.llm.sharding import shard_documents
+from squadflow.llm.topk import nearest_vectors
 from squadflow.llm.url_filter import judge_urls
 from squadflow.sources.tables import read_table
 
@@ -68,3 +69,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of each document."""
     return near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five closest vectors of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
