@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from squadflow.session import stored
+from squadflow.session import discard, stored, stored_at
+
+ROUNDS_PER_TABLE = 10
 
 
 def _undirected(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -53,15 +55,21 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
     Returns (node, component).  Nodes are compared in their column's
     natural order (code-point order for strings).
     """
+    spark = edges.sparkSession
     links = stored(edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")), "components")
-    e = stored(_undirected(links, "_src", "_dst"), "components")
+    e, before, path = _undirected(links, "_src", "_dst"), None, None
     for _ in range(max_rounds):
-        star = stored(_small_star(_large_star(e)), "components")
-        # A fixed point is reached when a round changes no edge.
-        changed = star.exceptAll(e).unionByName(e.exceptAll(star)).limit(1).count()
-        e = star
-        if changed == 0:
+        # A fixed point is reached when a round leaves the number and the hashes of the edges as they are.
+        seen = Observation()
+        star, at = stored_at(_small_star(_large_star(e)).observe(
+            seen, F.count("*").alias("edges"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("hashes")
+        ), "components")
+        if path:
+            discard(spark, path)
+        e, path, now = star, at, seen.get
+        if now == before or not now["edges"]:
             break
+        before = now
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     nodes = links.select(F.col("_src").alias("node")).union(links.select(F.col("_dst").alias("node"))).distinct()
@@ -84,51 +92,41 @@ def pagerank(
 
     score(B) = (1 - d) / N + d * (sum over A of score(A) * w(A, B) / out(A)
     + sum over nodes A without out-edges of score(A) / N), scores summing to
-    1.  Iterates until the L1 change of one round is below ``tol``.  Every
-    round is stored, which keeps its plan a single join and aggregate over
-    stored rows.  Returns (node, score).
+    1.  What nodes without out-edges spread evenly only scales all scores, so rounds
+    leave it out and the result is scaled to 1.  ``ROUNDS_PER_TABLE`` rounds
+    run between two stored tables, until the L1 change of a round is below
+    ``tol``; without convergence in ``max_rounds`` it raises.  Returns (node, score).
     """
+    spark = edges.sparkSession
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), w.alias("w"))
-    e = stored(e.groupBy("a", "b").agg(F.sum("w").alias("w")), "pagerank")
-    out = e.groupBy("a").agg(F.sum("w").alias("out"))
-    trans = stored(e.join(out, "a").select("a", "b", (F.col("w") / F.col("out")).alias("p")), "pagerank")
-    nodes = e.select(F.col("a").alias("node")).union(e.select(F.col("b").alias("node"))).distinct()
-    nodes = stored(nodes.join(out.withColumnRenamed("a", "node"), "node", "left").select(
-        "node", F.col("out").isNull().alias("dangling")
+    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), w.alias("w")).groupBy("a", "b").agg(F.sum("w").alias("w"))
+    trans = stored(e.join(e.groupBy("a").agg(F.sum("w").alias("out")), "a").select(
+        "a", "b", (F.lit(damping) * F.col("w") / F.col("out")).alias("p")
     ), "pagerank")
+    nodes = stored(trans.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "pagerank")
     n = nodes.count()
-    if n == 0:
-        return nodes.select("node", F.lit(None).cast("double").alias("score"))
-    ranks = nodes.select("node", "dangling", F.lit(1.0 / n).alias("score"))
-    base = (1.0 - damping) / n
-    dangling_mass = nodes.where("dangling").count() / n
-
-    for _ in range(max_rounds):
-        flow = trans.join(ranks.select(F.col("node").alias("a"), "score"), "a").groupBy("b").agg(
-            F.sum(F.col("score") * F.col("p")).alias("inflow")
-        )
-        nxt = ranks.select("node", "dangling", F.col("score").alias("prev")).join(
-            flow, F.col("node") == flow["b"], "left"
+    start = nodes.select("node", F.lit((1.0 - damping) / max(n, 1)).alias("score"))
+    ranks, path = start, None
+    for _ in range(-(-max_rounds // ROUNDS_PER_TABLE) if n else 0):
+        for _ in range(ROUNDS_PER_TABLE):
+            before = ranks
+            flow = trans.join(ranks, trans["a"] == ranks["node"]).select(
+                F.col("b").alias("node"), (F.col("score") * F.col("p")).alias("score")
+            )
+            ranks = start.unionByName(flow).groupBy("node").agg(F.sum("score").alias("score"))
+        # Scores only grow towards the solution, so the change is a difference of sums.
+        seen, earlier = Observation(), Observation()
+        before = before.observe(earlier, F.sum("score").alias("total"))
+        flow = trans.join(before, trans["a"] == before["node"]).select(
+            F.col("b").alias("node"), (F.col("score") * F.col("p")).alias("score")
         )
-        spread = base + damping * dangling_mass / n
-        nxt = nxt.select(
-            "node", "dangling",
-            (F.lit(spread) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-            "prev",
-        )
-        # The write of each round also yields, as observed metrics, the
-        # dangling mass the next round spreads and this round's L1 change,
-        # so a round is a single Spark job over stored rows.
-        metrics = Observation()
-        nxt = nxt.observe(
-            metrics,
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("dangling"),
-            F.sum(F.abs(F.col("score") - F.col("prev"))).alias("change"),
-        )
-        ranks = stored(nxt, "pagerank").select("node", "dangling", "score")
-        observed = metrics.get
-        dangling_mass = observed["dangling"]
-        if observed["change"] < tol:
-            break
-    return ranks.select("node", "score")
+        ranks = start.unionByName(flow).groupBy("node").agg(F.sum("score").alias("score"))
+        ranks, at = stored_at(ranks.observe(seen, F.sum("score").alias("total")), "pagerank")
+        if path:
+            discard(spark, path)
+        path, total = at, seen.get["total"]
+        if (total - earlier.get["total"]) / total < tol:
+            return ranks.select("node", (F.col("score") / total).alias("score"))
+    if n:
+        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+    return start

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_written: set[str] = set()  # tables that stored_at wrote and discard has not deleted
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -55,9 +56,24 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     checkpoint of an uncached plan computes it twice: once to count, once to
     write) and later reads are columnar scans with pruning.
     """
+    return stored_at(df, label)[0]
+
+
+def stored_at(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``stored``, with the new table's path, which ``discard`` takes."""
     path = scratch_path(df.sparkSession, label)
     df.write.mode("error").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    _written.add(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table that ``stored_at`` wrote in this run, once nothing reads it any more."""
+    if path not in _written:
+        raise ValueError(f"not a table that this run stored: {path}")
+    _written.remove(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
