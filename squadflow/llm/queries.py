@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadflow.llm.decontamination import decontaminate
+from squadflow.llm.html_text import extract_text
 from squadflow.llm.jaccard import near_duplicates
 from squadflow.llm.language import learn_languages, predict_language
 from squadflow.llm.mixing import mix_sources
@@ -75,3 +76,10 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five closest vectors of every fiftieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))
+    return texts.select("*", F.length("text").cast("long").alias("n_chars"))
