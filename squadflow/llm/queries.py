@@ -13,6 +13,8 @@ from squadflow.llm.mixing import mix_sources
 from squadflow.llm.sharding import shard_documents
 from squadflow.llm.topk import nearest_vectors
 from squadflow.llm.url_filter import judge_urls
+from squadflow.llm.warc import read_archives, write_archives
+from squadflow.session import scratch_path
 from squadflow.sources.tables import read_table
 
 SHARDS = 24
@@ -83,3 +85,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     texts = pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))
     return texts.select("*", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that the pages become in WARC archives, as read back from them."""
+    path = scratch_path(spark, "warc")
+    write_archives(read_table(spark, folder, "pages"), path)
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    return read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+        "record_type", page("refers_to").alias("refers_to"),
+    )
