@@ -9,6 +9,7 @@ from squadflow.llm.decontamination import decontaminate
 from squadflow.llm.html_text import extract_text
 from squadflow.llm.jaccard import near_duplicates
 from squadflow.llm.language import learn_languages, predict_language
+from squadflow.llm.line_dedup import deduplicate_lines
 from squadflow.llm.mixing import mix_sources
 from squadflow.llm.sharding import shard_documents
 from squadflow.llm.topk import nearest_vectors
@@ -97,3 +98,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"),
     )
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that nearly repeat an earlier one."""
+    return deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
