@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     between components is missed.  Texts without words, null ones too, have no
     shingles and are linked with nothing.  Repeated rows share a component.  A null id never
     names a component, unless all its ids are null.  ``text_key`` tells texts
-    apart; the other columns of ``docs`` are not returned.
+    apart and ``component`` numbers the components, null without shingles; the other
+    columns of ``docs`` are not returned.
     """
     body = F.col(text).cast("binary")
     texts = docs.select(text_key(F.col(text)).alias("text_key"), body.alias("body"))
@@ -175,8 +176,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
         "component", F.coalesce("component", "node")
     )
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = stored(named.join(lowest, "component").select("n", "a", "b", "component_id"), "components")
+    named = stored(named.join(lowest, "component").select("n", "a", "b", "component", "component_id"), "components")
     return signed.select("id", "text_key", "n", "a", "b").join(named, ["n", "a", "b"], "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"), "text_key",
+        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"), "component", "text_key",
     )
+
+
+def one_of_each_group(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
+    """The documents with one left of each near-duplicate group: that with the smallest id.
+
+    Texts without words all stay.  Null ids come last.
+    """
+    document = F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"), text_key(F.col(text)).alias("text"))
+    groups = near_duplicates(docs, text, id_column).where("n_shingles > 0")
+    place = F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"), F.col("text_key").alias("text"))
+    first = groups.groupBy("component").agg(F.min(place).alias("_document")).select("_document")
+    wordy = F.coalesce(F.rlike(text, F.lit(r"[^\x20\x09-\x0D]")), F.lit(False))
+    left = docs.where(wordy).withColumn("_document", document).join(first, "_document").dropDuplicates(["_document"])
+    return left.select(docs.columns).unionByName(docs.where(~wordy))

@@ -6,12 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadflow.llm.decontamination import decontaminate
+from squadflow.llm.jaccard import one_of_each_group
+from squadflow.llm.language import UNKNOWN, learn_languages, predict_language
 from squadflow.llm.mixing import mix_sources
 from squadflow.llm.queries import SHARDS
 from squadflow.llm.sharding import shard_documents
 from squadflow.sources.tables import read_table
 
 
+LEAST_LANGUAGE_SCORE = 0.4
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents in a language that the labelled ones teach; those without letters go too."""
+    found = docs.withColumn("_found", predict_language(learn_languages(docs), F.col("text")))
+    known = (F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
+    return found.where(known).select(docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id."""
+    return one_of_each_group(docs).select(docs.columns)
+
+
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any passage of a benchmark item."""
     clean = decontaminate(docs, read_table(spark, folder, "benchmark"), remove="documents")
