@@ -4,11 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from squadflow.llm.stages import mix, remove_benchmark_passages, shard
+from squadflow.llm.stages import (
+    keep_known_languages,
+    keep_one_of_near_duplicates,
+    mix,
+    remove_benchmark_passages,
+    shard,
+)
 from squadflow.session import stored
 from squadflow.sources.tables import read_table
 
 STAGES = [
+    ("language identification", keep_known_languages),
+    ("near duplicates", keep_one_of_near_duplicates),
     ("benchmark decontamination", remove_benchmark_passages),
     ("source mixing", mix),
     ("sharding", shard),
