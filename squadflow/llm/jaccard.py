@@ -22,7 +22,7 @@ from squadflow.session import stored
 THRESHOLD = 80  # percent
 COUNTER_BITS = 20
 SLICES = 64
-GROUPING_ROUNDS = 3
+GROUPING_ROUNDS = 4
 
 
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
@@ -106,13 +106,17 @@ def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array(out, pa.bool_())
 
 
-def _links(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """The (a, b) among ``pairs`` of set numbers that are similar, by their whole texts."""
-    pairs = stored(pairs, "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bodies = sets.select("node", "text_key").join(wanted, "node").join(texts, "text_key").groupBy("node").agg(
-        F.first("body").alias("body")
-    )
+def _links(pairs: DataFrame, sets: DataFrame, bodies: DataFrame) -> DataFrame:
+    """The (a, b) among ``pairs`` of set numbers that are similar.
+
+    Shared first tokens bound the overlap: of the set whose tokens end first in the
+    common order, only the rest can still be shared unseen.  What passes is compared by its whole texts.
+    """
+    side = lambda node: sets.select(F.col("node").alias(node), F.col("n").alias(f"n_{node}"), F.col("tokens").alias(f"tokens_{node}"))
+    seen = F.size(F.array_intersect("tokens_a", "tokens_b"))
+    unseen = F.greatest(F.col("n_a") - F.size("tokens_a"), F.col("n_b") - F.size("tokens_b"))
+    able = (100 + THRESHOLD) * (seen + unseen) >= THRESHOLD * (F.col("n_a") + F.col("n_b"))
+    pairs = stored(pairs.join(side("b"), "b").join(side("a"), "a").where(able).select("a", "b"), "candidates")
     left = bodies.select(F.col("node").alias("a"), F.col("body").alias("left"))
     right = bodies.select(F.col("node").alias("b"), F.col("body").alias("right"))
     return stored(pairs.join(right, "b").join(left, "a").where(_similar("left", "right")).select("a", "b"), "links")
@@ -145,19 +149,25 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
         F.min("id").alias("id"), F.min("text_key").alias("text_key"), F.first("tokens").alias("tokens")
     )
     sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-    shared = F.count("*").over(Window.partitionBy("token")) > 1
-    tokens = sets.select("node", "n", F.explode("tokens").alias("token")).withColumn("shared", shared)
-    tokens = stored(tokens.where("shared").drop("shared"), "tokens")
+    holders = F.count("*").over(Window.partitionBy("token"))
+    tokens = sets.select("node", "n", F.explode("tokens").alias("token")).withColumn("holders", holders)
+    tokens = stored(tokens.where("holders > 1"), "tokens")
+
+    met = tokens.select("node").distinct().join(sets.select("node", "text_key"), "node")
+    bodies = stored(met.join(texts, "text_key").groupBy("node").agg(F.first("body").alias("body")), "texts")
 
-    # Groups: sets meet under one of their tokens and join the first set there if they are similar.
-    links, active = None, tokens
+    # Groups: sets meet under one of their tokens.  Each is compared with the most typical set there, whose
+    # tokens most others hold, as an original's are among its altered copies.
+    links = None
     for turn in range(GROUPING_ROUNDS):
-        picked = active.groupBy("node", "n").agg(F.min(F.xxhash64("token", F.lit(turn))).alias("pick"))
-        first = picked.groupBy("pick").agg(F.min(F.struct("node", "n")).alias("first"))
-        met = picked.join(first, "pick").where((F.col("node") > F.col("first.node")) & _close(F.col("n"), F.col("first.n")))
-        found = _links(met.select(F.col("first.node").alias("a"), F.col("node").alias("b")), sets, texts)
+        picked = tokens.groupBy("node", "n").agg(
+            F.min(F.xxhash64("token", F.lit(turn))).alias("pick"), (F.sum("holders") / F.col("n")).alias("typical")
+        )
+        best = picked.groupBy("pick").agg(F.max(F.struct("typical", "node", "n")).alias("best"))
+        met = picked.join(best, "pick").where((F.col("node") != F.col("best.node")) & _close(F.col("n"), F.col("best.n")))
+        found = met.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b"))
         links = found if links is None else links.unionByName(found)
-        active = active.join(found.select(F.col("b").alias("node")), "node", "left_anti")
+    links = _links(links.distinct(), sets, bodies)
     groups = connected_components(links, "a", "b").withColumnRenamed("component", "group")
 
     # The matrix: tokens by group.  A token in one group only opens nothing.
@@ -169,7 +179,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
         (F.col("group") < F.col("other_group")) & _close(F.col("n"), F.col("other_n"))
     )
     opened = opened.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    links = links.unionByName(_links(opened, sets, texts))
+    links = links.unionByName(_links(opened, sets, bodies))
 
     parts = connected_components(links, "a", "b")
     named = sets.select("n", "a", "b", "id", "node").join(parts, "node", "left").withColumn(
