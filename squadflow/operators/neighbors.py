@@ -1,236 +1,113 @@
-"""Nearest neighbours in Euclidean space without comparing all pairs.
-
-Points are projected onto their top principal directions.  Projection onto
-orthonormal directions never lengthens a distance, so two points whose
-projections differ by more than r in any direction are more than r apart.
-The projected space is cut into grids of cubic cells, and the search runs as
-equi-joins on cell keys:
-
-1. *Candidates*: on a grid fine enough that a point shares its cell with a
-   handful of others, each point meets the points of its own and adjacent cells;
-   the k-th smallest true distance among them bounds the point's k-th
-   nearest-neighbour distance from above (no bound when it met fewer than k).
-2. *Exact pass*: on a grid with cells about as wide as a typical bound,
-   each point meets every point in the cells that intersect
-   the box of half-width r around its projection (the whole grid when
-   unbounded), and keeps the k nearest by true distance, ties to the smaller
-   id.  Every point within distance r lies in that box, so the result is
-   exact.
-
-``knn_approx`` stops after the candidate step (optionally over several
-shifted grids): cheaper, and it misses only neighbours that fall outside the
-adjacent cells.  Distances are always the true distances.
+"""Nearest neighbours in Euclidean space, in blocks of vectorised distances.
+
+Points are dealt into chunks and queries into blocks, both of bounded size, and a task searches one
+chunk for one block.  There, points and queries are grouped around the same sampled centres in all
+dimensions.  By the triangle inequality, two groups are at least as far apart as their centres,
+less both radii, so a group of queries visits the groups of points from near to far and skips those
+that can't hold a nearer neighbour.  The chunks' answers are merged per query.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.ml.feature import PCA, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadflow.session import stored
 
-# Average number of points sharing a cell that the candidate grid is sized for.
-CELL_MATES = 16
-
-# The same for the approximate search, whose only pass must reach most true
-# neighbours: with two shifted grids it kept 96% of the exact five
-# neighbours of about 3,700 players (sf0.1) at 60% of the exact search's time.
-APPROX_CELL_MATES = 96
-
-
-def _squared_distance(features: Sequence[str], left: str = "a", right: str = "b") -> Column:
-    terms = [
-        (F.col(f"{left}.{f}").cast("long") - F.col(f"{right}.{f}").cast("long")) ** 2 for f in features
-    ]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
-def _projection(points: DataFrame, features: Sequence[str], dims: int) -> list[Column]:
-    """Columns projecting each point on the top ``dims`` principal directions."""
-    vec = VectorAssembler(inputCols=list(features), outputCol="_v").transform(points.select(*features))
-    pcs = PCA(k=dims, inputCol="_v", outputCol="_p").fit(vec).pc.toArray()
-    cols = []
-    for d in range(dims):
-        expr = None
-        for f, w in zip(features, pcs[:, d]):
-            term = F.col(f).cast("double") * F.lit(float(w))
-            expr = term if expr is None else expr + term
-        cols.append(expr.alias(f"_p{d}"))
-    return cols
-
-
-def _project(points: DataFrame, id_col: str, features: Sequence[str], dims: int):
-    """Stored points with their projections, their count and the projections' bounds."""
-    proj = stored(points.select(id_col, *features, *_projection(points, features, dims)), "neighbours")
-    stats = proj.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.min(f"_p{d}").alias(f"lo{d}") for d in range(dims)],
-        *[F.max(f"_p{d}").alias(f"hi{d}") for d in range(dims)],
-    ).first()
-    lo = [stats[f"lo{d}"] or 0.0 for d in range(dims)]
-    hi = [stats[f"hi{d}"] or 0.0 for d in range(dims)]
-    return proj, stats["n"], lo, hi
-
-
-def _cell_columns(width: float, origin: Sequence[float], prefix: str = "_c") -> list[Column]:
-    return [
-        F.floor((F.col(f"_p{d}") - F.lit(origin[d])) / F.lit(width)).cast("long").alias(f"{prefix}{d}")
-        for d in range(len(origin))
-    ]
-
-
-def _grid(proj: DataFrame, lo: Sequence[float], hi: Sequence[float], width: float, shift: float = 0.0):
-    """Projected points with their cell coordinates, and the grid's origin and shape."""
-    origin = [lo[d] - shift * width for d in range(len(lo))]
-    counts = [int(math.floor((hi[d] - origin[d]) / width)) + 1 for d in range(len(lo))]
-    return proj.select("*", *_cell_columns(width, origin)), origin, counts
-
-
-def _candidate_width(
-    proj: DataFrame, n: int, lo: Sequence[float], hi: Sequence[float], mates_target: int = CELL_MATES
-) -> float:
-    """A cell width at which a point shares its cell with about ``mates_target`` others.
-
-    Starts from the width a uniform spread would need and halves it while
-    the points' cells are fuller than that: clustered data leaves most of
-    the bounding box empty.  Each step is one aggregate over the stored
-    projections.
-    """
-    dims = len(lo)
-    extents = [max(hi[d] - lo[d], 1e-9) for d in range(dims)]
-    smallest = max(extents) / 1000.0
-    width = max((math.prod(extents) * mates_target / max(n, 1)) ** (1.0 / dims), smallest)
-    while width > smallest:
-        occupancy = proj.groupBy(*_cell_columns(width, lo)).agg(F.count(F.lit(1)).alias("c"))
-        mates = occupancy.select(F.sum(F.col("c") * F.col("c")) / F.sum("c")).first()[0] or 0.0
-        if mates <= 2 * mates_target:
-            break
-        width /= 2
-    return max(width, smallest)
-
-
-def _key(coords: Sequence[Column], counts: Sequence[int]) -> Column:
-    key = coords[-1]
-    for c, size in zip(reversed(coords[:-1]), reversed(counts[:-1])):
-        key = key * F.lit(size) + c
-    return key
-
-
-def _adjacent_pairs(grid: DataFrame, id_col: str, features: Sequence[str], counts: Sequence[int], dims: int) -> DataFrame:
-    """(id_a, id_b, _d2) for distinct points in the same or adjacent cells."""
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in product((-1, 0, 1), repeat=dims)])
-    probes = grid.select("*", F.explode(offsets).alias("_off"))
-    probe_coords = [F.col(f"_c{d}") + F.col("_off")[d] for d in range(dims)]
-    inside = F.lit(True)
-    for d in range(dims):
-        inside = inside & (probe_coords[d] >= 0) & (probe_coords[d] < counts[d])
-    probes = probes.where(inside).select("*", _key(probe_coords, counts).alias("_cell")).alias("a")
-    data = grid.select("*", _key([F.col(f"_c{d}") for d in range(dims)], counts).alias("_cell")).alias("b")
-    joined = probes.join(data, F.col("a._cell") == F.col("b._cell")).where(
-        F.col(f"a.{id_col}") != F.col(f"b.{id_col}")
-    )
-    return joined.select(
-        F.col(f"a.{id_col}").alias("id_a"), F.col(f"b.{id_col}").alias("id_b"),
-        _squared_distance(features).alias("_d2"),
-    )
-
-
-def _nearest(pairs: DataFrame, id_col: str, k: int, out_id: str) -> DataFrame:
-    """Keep the k nearest per query point, ties to the smaller neighbour id.
-
-    The window runs over one query point's candidates, which the grid keeps
-    to the points of a few cells.
-    """
-    w = Window.partitionBy("id_a").orderBy("_d2", "id_b")
-    ranked = pairs.dropDuplicates(["id_a", "id_b"]).withColumn("neighbour_rank", F.row_number().over(w))
-    return ranked.where(F.col("neighbour_rank") <= k).select(
-        F.col("id_a").alias(id_col), "neighbour_rank", F.col("id_b").alias(out_id),
-        F.sqrt(F.col("_d2").cast("double")).alias("distance"),
-    )
+CHUNK = 20_000
+QUERIES = 2_000
+CENTRES = 64
+
+# The approximate search skips groups beyond this share of the distance that could still matter.
+APPROXIMATE_REACH = 0.5
+
+
+def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances between rows; exact for whole numbers of moderate size."""
+    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * (a @ b.T), 0)
+
+
+def _groups(points: np.ndarray, centres: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The rows nearest to each centre, and the distance of the farthest of them."""
+    squares = _squares(points, centres)
+    nearest = squares.argmin(axis=1)
+    rows = [np.flatnonzero(nearest == c) for c in range(len(centres))]
+    return rows, np.array([np.sqrt(squares[r, c].max()) if len(r) else 0.0 for c, r in enumerate(rows)])
+
+
+def search(
+    ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, reach: float = 1.0
+) -> pd.DataFrame:
+    """(id, neighbour, square) of the k points nearest to each query, other ids only, ties to the smaller id."""
+    centres = points[np.linspace(0, len(points) - 1, min(CENTRES, len(points)), dtype=int)]
+    members, radii = _groups(points, centres)
+    askers, asker_radii = _groups(queries, centres)
+    between = np.sqrt(_squares(centres, centres))
+    found = []
+    for g, rows in enumerate(askers):
+        if not len(rows):
+            continue
+        best = np.full((len(rows), k), np.inf)
+        who = np.full((len(rows), k), np.iinfo(np.int64).max)
+        least = np.maximum(between[g] - radii - asker_radii[g] - 1e-6, 0)
+        for c in np.lexsort((between[g], least)):
+            if not len(members[c]):
+                continue
+            if least[c] > reach * np.sqrt(best[:, -1].max()):
+                break
+            squares = _squares(queries[rows], points[members[c]])
+            others = np.broadcast_to(ids[members[c]], squares.shape)
+            squares = np.where(others == query_ids[rows][:, None], np.inf, squares)
+            best, who = np.hstack((best, squares)), np.hstack((who, others))
+            order = np.lexsort((who, best), axis=1)[:, :k]
+            best, who = np.take_along_axis(best, order, 1), np.take_along_axis(who, order, 1)
+        at, rank = np.nonzero(np.isfinite(best))
+        found.append(pd.DataFrame({"id": query_ids[rows][at], "neighbour": who[at, rank], "square": best[at, rank]}))
+    return pd.concat(found)
 
 
-def knn_approx(
-    points: DataFrame,
-    id_col: str,
-    features: Sequence[str],
-    k: int,
-    dims: int = 3,
-    grids: int = 2,
-    out_id: str = "neighbour_id",
-    cell_mates: int = APPROX_CELL_MATES,
+def knn_exact(
+    points: DataFrame, id_col: str, features: Sequence[str], k: int, out_id: str = "neighbour_id", reach: float = 1.0
 ) -> DataFrame:
-    """Approximate k nearest neighbours: candidates from adjacent grid cells only.
+    """The k nearest other points of every point (Euclidean), ties to the smaller id.
 
-    ``grids`` shifted grids are searched and their candidates pooled, which
-    recovers most neighbours lying across a cell boundary.
+    Ids must be distinct.  Returns (id, neighbour_rank, neighbour, distance);
+    points with fewer than k others get them all.
     """
-    proj, n, lo, hi = _project(points, id_col, features, dims)
-    width = _candidate_width(proj, n, lo, hi, cell_mates)
-    pooled = None
-    for g in range(grids):
-        grid, _, counts = _grid(proj, lo, hi, width, shift=g / max(grids, 1))
-        pairs = _adjacent_pairs(grid, id_col, features, counts, dims)
-        pooled = pairs if pooled is None else pooled.unionByName(pairs)
-    return _nearest(pooled, id_col, k, out_id)
+    vectors = points.select(F.col(id_col).alias("id"), F.array(*[F.col(f).cast("double") for f in features]).alias("v"))
+    vectors = stored(vectors, "neighbours")
+    n = vectors.count()
+    chunks, blocks = n // CHUNK + 1, n // QUERIES + 1
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    part = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    pool = vectors.withColumn("chunk", part(chunks)).withColumn("block", every(blocks))
+    asked = vectors.withColumn("block", part(blocks)).withColumn("chunk", every(chunks))
+
+    def answer(rows: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or questions.empty:
+            return pd.DataFrame({"id": [], "neighbour": [], "square": []})
+        return search(
+            rows["id"].to_numpy(), np.array(rows["v"].tolist()), questions["id"].to_numpy(),
+            np.array(questions["v"].tolist()), k, reach,
+        )
+
+    kind = dict(points.dtypes)[id_col]
+    near = pool.groupBy("chunk", "block").cogroup(asked.groupBy("chunk", "block")).applyInPandas(
+        answer, f"id {kind}, neighbour {kind}, square double"
+    )
+    nearest = Window.partitionBy("id").orderBy("square", "neighbour")
+    return near.withColumn("neighbour_rank", F.row_number().over(nearest)).where(F.col("neighbour_rank") <= k).select(
+        F.col("id").alias(id_col), "neighbour_rank", F.col("neighbour").alias(out_id), F.sqrt("square").alias("distance")
+    )
 
 
-def knn_exact(
-    points: DataFrame,
-    id_col: str,
-    features: Sequence[str],
-    k: int,
-    dims: int = 3,
-    out_id: str = "neighbour_id",
-) -> DataFrame:
-    """Exact k nearest neighbours (Euclidean), ties to the smaller id, self excluded.
+def knn_approx(points: DataFrame, id_col: str, features: Sequence[str], k: int, out_id: str = "neighbour_id") -> DataFrame:
+    """As ``knn_exact``, but a neighbour may be missed if a nearer group of points gave k others.
 
-    The candidate pass runs on a fine grid sized by cell occupancy; the exact
-    pass runs on a coarser grid whose cells are about as wide as a typical
-    candidate radius, so a search box spans a few cells per direction.
+    Whoever is missed is farther away than ``APPROXIMATE_REACH`` times the last neighbour returned.
     """
-    proj, n, lo, hi = _project(points, id_col, features, dims)
-    width = _candidate_width(proj, n, lo, hi)
-    grid, _, counts = _grid(proj, lo, hi, width)
-    cand = _adjacent_pairs(grid, id_col, features, counts, dims)
-    w = Window.partitionBy("id_a").orderBy("_d2", "id_b")
-    kth = cand.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == k).select(
-        F.col("id_a").alias(id_col), F.col("_d2").alias("_radius2")
-    )
-    bounded = stored(proj.join(kth, id_col, "left"), "neighbours")
-    typical = bounded.select(
-        F.percentile_approx(F.sqrt(F.col("_radius2").cast("double")), 0.5, 1000)
-    ).first()[0]
-    coarse = max(width, typical or width)
-    coarse_grid, origin, counts = _grid(proj, lo, hi, coarse)
-    # Slightly widened so that rounding in the projection never drops a
-    # point lying exactly on the box's edge.
-    radius = F.sqrt(F.col("_radius2").cast("double")) * F.lit(1.0 + 1e-9) + F.lit(1e-6)
-    # Cell range of the search box per direction; unbounded points search all cells.
-    ranges = []
-    for d in range(dims):
-        lo_cell = F.floor((F.col(f"_p{d}") - radius - F.lit(origin[d])) / F.lit(coarse)).cast("long")
-        hi_cell = F.floor((F.col(f"_p{d}") + radius - F.lit(origin[d])) / F.lit(coarse)).cast("long")
-        lo_cell = F.coalesce(F.greatest(lo_cell, F.lit(0)), F.lit(0))
-        hi_cell = F.coalesce(F.least(hi_cell, F.lit(counts[d] - 1)), F.lit(counts[d] - 1))
-        ranges.append(F.sequence(lo_cell, hi_cell))
-    probes = bounded
-    for d in range(dims):
-        probes = probes.withColumn(f"_q{d}", F.explode(ranges[d]))
-    probes = probes.select("*", _key([F.col(f"_q{d}") for d in range(dims)], counts).alias("_cell")).alias("a")
-    data = coarse_grid.select("*", _key([F.col(f"_c{d}") for d in range(dims)], counts).alias("_cell")).alias("b")
-    pairs = probes.join(data, F.col("a._cell") == F.col("b._cell")).where(
-        F.col(f"a.{id_col}") != F.col(f"b.{id_col}")
-    ).select(
-        F.col(f"a.{id_col}").alias("id_a"), F.col(f"b.{id_col}").alias("id_b"),
-        _squared_distance(features).alias("_d2"), F.col("a._radius2").alias("_radius2"),
-    )
-    within = pairs.where(F.col("_radius2").isNull() | (F.col("_d2") <= F.col("_radius2")))
-    return _nearest(within.drop("_radius2"), id_col, k, out_id)
+    return knn_exact(points, id_col, features, k, out_id, reach=APPROXIMATE_REACH)

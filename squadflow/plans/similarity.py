@@ -4,8 +4,8 @@ Good players are distinct players rated 74 or more with all 34 skills known.
 Distance is Euclidean over the skills.  ``similar_players_exact`` returns the
 exact five nearest other good players (ties to the smaller id);
 ``similar_players_approx`` trades a few missed neighbours for a cheaper
-search.  Both run as grid joins on principal-component cells, never over all
-pairs (see ``operators.neighbors``).
+search.  Both compute distances in blocks and skip groups of players that are too
+far away (see ``operators.neighbors``).
 """
 
 from __future__ import annotations
