@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from squadflow.llm.decontamination import text_key
 from squadflow.llm.shingles import mix, shingle_hashes, shingle_set
@@ -92,7 +93,7 @@ def _signature(frequent: np.ndarray):
     return signature
 
 
-@F.arrow_udf("boolean")
+@F.arrow_udf(BooleanType())
 def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Do two texts reach the threshold?"""
     for left, right in batches:
