@@ -45,7 +45,7 @@ def money_thousands(text: str | Column) -> Column:
 def money_units(thousands: str | Column) -> Column:
     """Amount in currency units from an amount in thousands, scaled in decimal."""
     c = _col(thousands)
-    return (c.try_cast("decimal(30,9)") * F.lit(1000)).cast("double")
+    return F.coalesce((c.try_cast("decimal(30,9)") * F.lit(1000)).cast("double"), c.cast("double") * 1000.0)
 
 
 def exact_sum(amount: str | Column) -> Column:
@@ -53,5 +53,8 @@ def exact_sum(amount: str | Column) -> Column:
 
     Amounts parsed from shorthand have at most a few decimals, so adding them
     as decimals gives the same total in any order and on any partitioning.
+    Amounts too long for a decimal are added as doubles.
     """
-    return F.sum(_col(amount).cast("decimal(30,9)")).cast("double")
+    exact = _col(amount).try_cast("decimal(30,9)")
+    longer = F.sum(F.when(exact.isNull(), _col(amount)))
+    return F.coalesce(F.sum(exact).cast("double") + F.coalesce(longer, F.lit(0.0)), longer)

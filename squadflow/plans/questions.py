@@ -123,7 +123,7 @@ def position_wages(players: DataFrame) -> DataFrame:
     return (
         players.where(F.col("position").isNotNull())
         .groupBy("position")
-        .agg(F.count(F.lit(1)).alias("players"), F.avg("wage").alias("mean_wage"))
+        .agg(F.count(F.lit(1)).alias("players"), F.try_divide(exact_sum("wage"), F.count("wage")).alias("mean_wage"))
         .where(F.col("mean_wage").isNotNull())
     )
 

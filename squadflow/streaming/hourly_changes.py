@@ -94,7 +94,11 @@ def stream_hourly_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     source = table_path(folder, ROSTER_DELTAS)
     schema = spark.read.parquet(source).schema
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
+    version = ""
+    if _is_local_file(source):  # a file replaced under the same name starts a new state
+        facts = os.stat(urlparse(source).path)
+        version = f"-{facts.st_size}-{facts.st_mtime_ns}"
+    tag = hashlib.sha1((source + version).encode()).hexdigest()[:16]
     base = f"{checkpoint_root(spark)}/streams/hourly_change_counts-{STATE_VERSION}-{tag}"
     # A table stored as one file is picked out of its folder by name; a table
     # stored as a folder of files (as Spark writes it) is streamed directly.
