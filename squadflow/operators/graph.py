@@ -108,14 +108,15 @@ def pagerank(
     start = nodes.select("node", F.lit((1.0 - damping) / max(n, 1)).alias("score"))
     ranks, path = start, None
     for _ in range(-(-max_rounds // ROUNDS_PER_TABLE) if n else 0):
-        for _ in range(ROUNDS_PER_TABLE - 1):
+        for _ in range(ROUNDS_PER_TABLE):
+            before = ranks
             flow = trans.join(ranks, trans["a"] == ranks["node"]).select(
                 F.col("b").alias("node"), (F.col("score") * F.col("p")).alias("score")
             )
             ranks = start.unionByName(flow).groupBy("node").agg(F.sum("score").alias("score"))
         # Scores only grow towards the solution, so the change is a difference of sums.
         seen, earlier = Observation(), Observation()
-        before = ranks.observe(earlier, F.sum("score").alias("total"))
+        before = before.observe(earlier, F.sum("score").alias("total"))
         flow = trans.join(before, trans["a"] == before["node"]).select(
             F.col("b").alias("node"), (F.col("score") * F.col("p")).alias("score")
         )
