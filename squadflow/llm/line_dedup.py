@@ -14,9 +14,8 @@ from squadflow.session import stored
 
 DISTANCE = 3  # bits in which the fingerprints of near-equal lines may differ
 EDITS = 0.1  # characters to edit, as a share of the longer line's
-FIELDS, FIELD_BITS = 3, 20  # a long counts three bits of the word hashes at once, up to half a million words
-BITS = FIELDS * FIELD_BITS
-EACH_FIELD = sum(1 << (FIELD_BITS * i) for i in range(FIELDS))
+BITS = 60
+SHORT, LONG = 6, 20  # bits of a counter for lines of fewer than 2 ** 6 words, and for all others
 
 _BREAKS = GAPS.replace("\n", "")
 _FOLDED = string.ascii_uppercase + string.digits + _BREAKS
@@ -31,22 +30,23 @@ def _lines(text: Column) -> Column:
 def simhash(words: Column) -> Column:
     """A 60-bit fingerprint: each bit is that of most of the words' hashes; null beyond two million words."""
     half = F.floor(F.size(words) / 2)
-    # Added to a field's count, this sets the field's top bit when the count is above half.
-    bias = F.try_multiply((F.lit((1 << (FIELD_BITS - 1)) - 1) - half).cast("long"), F.lit(EACH_FIELD))
 
-    def tops(hashes: Column, shift: int) -> Column:
-        """The majority of every twentieth bit, from ``shift`` on."""
-        fields = lambda h: F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(EACH_FIELD))
-        counts = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: F.try_add(total, fields(h)))
-        return F.shiftrightunsigned(F.try_add(counts, bias), FIELD_BITS - 1).bitwiseAND(F.lit(EACH_FIELD))
-
-    def fingerprint(hashes: Column) -> Column:
+    def fingerprint(hashes: Column, width: int) -> Column:
+        """All majorities, with one long counting every ``width``-th bit at once."""
+        each = F.lit(sum(1 << at for at in range(0, BITS, width)))
+        # Added to a counter, this sets its top bit when the count is above half.
+        bias = F.try_multiply((F.lit((1 << (width - 1)) - 1) - half).cast("long"), each)
         out = F.lit(0).cast("long")
-        for shift in range(FIELD_BITS):
-            out = out.bitwiseOR(F.shiftleft(tops(hashes, shift), shift))
+        for shift in range(width):
+            bits = lambda h, shift=shift: F.shiftrightunsigned(h, shift).bitwiseAND(each)
+            counts = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: F.try_add(total, bits(h)))
+            tops = F.shiftrightunsigned(F.try_add(counts, bias), width - 1).bitwiseAND(each)
+            out = out.bitwiseOR(F.shiftleft(tops, shift))
         return out
 
-    return F.transform(F.array(F.transform(words, lambda w: F.xxhash64(w))), fingerprint)[0]
+    hashes = F.array(F.transform(words, lambda w: F.xxhash64(w)))
+    short = F.size(words) < 1 << SHORT
+    return F.transform(hashes, lambda h: F.when(short, fingerprint(h, SHORT)).otherwise(fingerprint(h, LONG)))[0]
 
 
 def _block_keys(fingerprint: Column, lines: int) -> Column:
@@ -66,17 +66,11 @@ def _block_keys(fingerprint: Column, lines: int) -> Column:
     return F.array(*[F.xxhash64(F.lit(i), fingerprint.bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+def _verified(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The pairs (a, b) of line keys whose lines need few edits to become equal."""
-    pairs = stored(pairs.distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    lines = docs.select(F.explode_outer(_lines(F.col(text))).alias("words")).select(
-        F.xxhash64("words").alias("key"), F.array_join("words", " ").alias("line")
-    )
-    lines = lines.join(wanted, "key", "left_semi").groupBy("key").agg(F.first("line").alias("line"))
-    left, right = (lines.select(F.col("key").alias(k), F.col("line").alias(name)) for k, name in (("a", "one"), ("b", "other")))
+    left, right = (distinct.select(F.col("key").alias(k), F.col("line").alias(name)) for k, name in (("a", "one"), ("b", "other")))
     most = F.floor(F.greatest(F.length("one"), F.length("other")) * EDITS).cast("int")
-    both = pairs.join(left, "a").join(right, "b").withColumn("most", most)
+    both = pairs.distinct().join(left, "a").join(right, "b").withColumn("most", most)
     return stored(both.where(F.expr("levenshtein(one, other, most) >= 0")).select("a", "b"), "line-links")
 
 
@@ -95,21 +89,22 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", id_column: str = "doc
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     here = F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"), text_key(F.col(text)).alias("text"))
     marked = F.transform(_lines(F.col(text)), lambda w, i: F.struct(
-        i.alias("at"), F.when(F.size(w) > 0, F.xxhash64(w)).alias("key"), simhash(w).alias("fingerprint")
+        i.alias("at"), F.when(F.size(w) > 0, F.xxhash64(w)).alias("key"), F.array_join(w, " ").alias("line")
     ))
     lines = docs.select(here.alias("document"), F.inline_outer(marked)).where("key IS NOT NULL")
     lines = stored(lines, "lines")
-    distinct = lines.groupBy("key").agg(F.min("fingerprint").alias("fingerprint"))
-    distinct = stored(distinct.where("fingerprint IS NOT NULL"), "distinct-lines")
+    distinct = lines.groupBy("key").agg(F.first("line").alias("line"))
+    distinct = stored(distinct.withColumn("fingerprint", simhash(F.split("line", " "))), "distinct-lines")
 
     # Lines that share a block key meet its first line, which links large groups through one line.
-    met = distinct.select("key", "fingerprint", F.explode(_block_keys(F.col("fingerprint"), distinct.count())).alias("block"))
+    keys = _block_keys(F.col("fingerprint"), distinct.count())
+    met = distinct.where("fingerprint IS NOT NULL").select("key", "fingerprint", F.explode(keys).alias("block"))
     block = Window.partitionBy("block")
     met = met.withColumn("first", F.min(F.struct("key", "fingerprint")).over(block)).withColumn("lines", F.count("*").over(block))
     met = stored(met.where("lines > 1").drop("lines"), "line-blocks")
     near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= DISTANCE
     to_first = met.where((F.col("key") != F.col("first.key")) & near(F.col("fingerprint"), F.col("first.fingerprint")))
-    links = _verified(to_first.select(F.col("first.key").alias("a"), F.col("key").alias("b")), docs, text)
+    links = _verified(to_first.select(F.col("first.key").alias("a"), F.col("key").alias("b")), distinct)
 
     # What is still apart meets in full, group against group.
     groups = connected_components(links, "a", "b").select(F.col("node").alias("key"), F.col("component").alias("group"))
@@ -120,7 +115,7 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", id_column: str = "doc
     apart = met.join(other, "block").where(
         (F.col("group") < F.col("other_group")) & near(F.col("fingerprint"), F.col("other_fingerprint"))
     )
-    links = links.unionByName(_verified(apart.select(F.col("key").alias("a"), F.col("other_key").alias("b")), docs, text))
+    links = links.unionByName(_verified(apart.select(F.col("key").alias("a"), F.col("other_key").alias("b")), distinct))
 
     groups = connected_components(links, "a", "b").select(F.col("node").alias("key"), F.col("component").alias("group"))
     grouped = lines.join(groups, "key", "left").select("document", "at", F.coalesce("group", "key").alias("group"))
