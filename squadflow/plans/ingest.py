@@ -111,6 +111,7 @@ def roster_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     cost is its number of distinct values; one final aggregate per column
     produces the profile.  Column names and text flags are attached from the
     schema afterwards, so shuffled rows carry only the ordinal and the value.
+    An empty file has a row of zeros for each column.
     """
     raw = tables.roster_raw(spark, folder)
     names = [name for name, _ in raw.dtypes]
@@ -129,8 +130,11 @@ def roster_column_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.count("v").alias("distinct_values"),
     )
     column_name = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("ordinal"))
-    return profile.select(
-        column_name.alias("column_name"), "ordinal", "rows", "nulls", "blanks", "distinct_values"
+    every = spark.range(1, len(names) + 1).select(F.col("id").cast("int").alias("ordinal"))
+    return every.join(profile, "ordinal", "left").select(
+        column_name.alias("column_name"),
+        "ordinal",
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows", "nulls", "blanks", "distinct_values")],
     )
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadflow.sources.files import scan_parquet
+
 ROSTER_RAW = "roster_raw"
 ROSTER_DELTAS = "roster_deltas"
 FORMATIONS = "formations"
@@ -25,11 +27,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def roster_raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ROSTER_RAW)
+    """The base player file, with every column that any of its files has."""
+    return scan_parquet(spark, table_path(folder, ROSTER_RAW))
 
 
 def roster_deltas(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ROSTER_DELTAS)
+    """The change files, with every column that any of them has."""
+    return scan_parquet(spark, table_path(folder, ROSTER_DELTAS))
 
 
 def formations(spark: SparkSession, folder: str) -> DataFrame:
