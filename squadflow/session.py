@@ -22,7 +22,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    master is local, a fresh folder is created and recorded in the session;
+    master is local, a fresh folder is created and becomes the context's checkpoint folder;
     on a cluster an unset value is an error, because a machine-local folder
     would not be visible to the executors.
     """
@@ -37,7 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} must name a shared folder on a cluster session"
             )
         root = tempfile.mkdtemp(prefix="squadflow-")
-        spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
