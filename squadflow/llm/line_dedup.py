@@ -89,11 +89,13 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", id_column: str = "doc
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     here = F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"), text_key(F.col(text)).alias("text"))
     marked = F.transform(_lines(F.col(text)), lambda w, i: F.struct(
-        i.alias("at"), F.when(F.size(w) > 0, F.xxhash64(w)).alias("key"), F.array_join(w, " ").alias("line")
+        i.alias("at"), F.when(F.size(w) > 0, F.xxhash64(w)).alias("key")
     ))
     lines = docs.select(here.alias("document"), F.inline_outer(marked)).where("key IS NOT NULL")
     lines = stored(lines, "lines")
-    distinct = lines.groupBy("key").agg(F.first("line").alias("line"))
+    words = docs.select(F.explode(_lines(F.col(text))).alias("words")).where(F.size("words") > 0)
+    worded = words.select(F.xxhash64("words").alias("key"), F.array_join("words", " ").alias("line"))
+    distinct = worded.groupBy("key").agg(F.first("line").alias("line"))
     distinct = stored(distinct.withColumn("fingerprint", simhash(F.split("line", " "))), "distinct-lines")
 
     # Lines that share a block key meet its first line, which links large groups through one line.
