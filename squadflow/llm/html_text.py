@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WINDOW = 3  # lines whose text lengths are summed
-SURGE = 1 / 3  # of a page's largest sum; text around smaller peaks is not the main text
+SURGE = 1 / 3  # of a page's largest sum; smaller peaks don't tell where the main text is
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr".split())
@@ -20,6 +20,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 NEVER_TEXT = set("aside audio button canvas datalist dialog fieldset footer form head iframe menu nav noscript object "
                  "script select style svg template textarea title video".split())
 CONTENT = {"article", "main"}
+DIVISIONS = {"section", "ul", "ol"}  # their parts count as parts of what is around them
 # Words in class, id and role that mark what surrounds an article.
 SURROUNDING = set("ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
                   "consent contentinfo cookie cookies dialog disqus footer login masthead menu modal nav navbar "
@@ -29,22 +30,23 @@ NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page: (text, characters in links, inside an article or not)."""
+    """Collects the lines of a page: (text, characters in links, inside an article or not, numbers of the two elements around it)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
+        self.lines: list[tuple[str, int, bool, set[int]]] = []
         self.parts: list[str] = []
         self.linked = self.link = self.inside = 0
-        self.open: list[tuple[str, bool]] = []  # block elements with: is it left out?
+        self.open: list[tuple[str, bool, int]] = []  # block elements with: is it left out? and a number
+        self.opened = 0
         self.counts: dict[str, int] = {}
         self.left_out = 0
 
     def end_line(self, gap: int = 0) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.linked, self.inside > 0))
-        self.lines += [("", 0, self.inside > 0)] * gap
+            self.lines.append((text, self.linked, self.inside > 0, {number for _, _, number in self.open[-2:]}))
+        self.lines += [("", 0, self.inside > 0, set())] * gap
         self.parts, self.linked = [], 0
 
     def surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -70,18 +72,19 @@ class _Lines(HTMLParser):
         out = self.surrounds(tag, attrs)
         if not self.left_out:
             self.end_line(WINDOW if tag in CONTENT or (out and not self.inside) else 0)
-        self.open.append((tag, out))
+        self.opened += 1
+        self.open.append((tag, out, self.open[-1][2] if tag in DIVISIONS and self.open else self.opened))
         self.counts[tag] = self.counts.get(tag, 0) + 1
         self.left_out += out
         self.inside += tag in CONTENT and not self.left_out
 
     def end_element(self) -> None:
-        tag, out = self.open.pop()
         if not self.left_out:
             self.end_line()
-            if tag in CONTENT:
-                self.inside -= 1
-                self.end_line(WINDOW)
+        tag, out, _ = self.open.pop()
+        if not self.left_out and tag in CONTENT:
+            self.inside -= 1
+            self.end_line(WINDOW)
         self.counts[tag] -= 1
         self.left_out -= out
 
@@ -105,20 +108,22 @@ def main_text(html: str) -> str:
 
     Markup is stripped to lines of text.  What can't be part of an article, such as
     menus, forms, adverts and comments, leaves a gap of empty lines, as do three or more
-    lines of nothing but links.  The text lengths are summed over a sliding
+    lines of nothing but links outside article and main elements.  The text lengths are summed over a sliding
     window of lines: text starts where the sums surge from zero and ends where they
-    dive back to it.  Stretches with a high enough peak are kept whole.  If there is text
-    in article or main elements, only that is looked at.
+    dive back to it.  All text from the first to the last stretch with a high enough peak is
+    kept, and so are lower stretches that stand in the same element as text of a high one, such as
+    a short last paragraph after an advert.  If there is text in article or main elements, only
+    that is looked at.
     """
     page = _Lines()
     page.feed(html)
     HTMLParser.close(page)  # hands over text that waited for the end of a tag or reference
     page.end_line()
     lines = page.lines
-    if any(text and inside for text, _, inside in lines):
-        lines = [line if line[2] else ("", 0, False) for line in lines]
-    lengths = np.array([len(text) for text, _, _ in lines] + [0], dtype=np.int64)
-    links = np.array([text != "" and linked >= len(text) for text, linked, _ in lines] + [False])
+    if any(text and inside for text, _, inside, _ in lines):
+        lines = [line if line[2] else ("", 0, False, set()) for line in lines]
+    lengths = np.array([len(text) for text, *_ in lines] + [0], dtype=np.int64)
+    links = np.array([text != "" and linked >= len(text) and not inside for text, linked, inside, _ in lines] + [False])
     edges = np.flatnonzero(np.diff(np.concatenate(([False], links)).astype(np.int8)))
     for start, end in zip(edges[::2], edges[1::2]):
         if end - start >= 3:
@@ -126,11 +131,20 @@ def main_text(html: str) -> str:
     sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64))
     if not sums.any():
         return ""
-    kept, least, start = [], sums.max() * SURGE, 0
+    stretches, start = [], 0
     for dive in [*np.flatnonzero(sums == 0), len(sums)]:
-        if dive > start and sums[start:dive].max() >= least:
-            kept += [lines[i][0] for i in range(start, min(dive, len(lines))) if lengths[i]]
+        if dive > start:
+            stretches.append((start, min(dive, len(lines)), sums[start:dive].max() >= sums.max() * SURGE))
         start = dive + 1
+    high = [(start, end) for start, end, peaks in stretches if peaks]
+    first, last = high[0][0], high[-1][1]
+    around = set().union(*(lines[i][3] for start, end in high for i in range(start, end) if lengths[i]))
+    chosen = set(range(first, last))
+    for start, end, _ in stretches:
+        texts = [i for i in range(start, end) if lengths[i]]
+        if any(lines[i][3] & around for i in texts):
+            chosen.update(texts)
+    kept = [lines[i][0] for i in sorted(chosen) if lines[i][0]]
     return "\n\n".join(kept)
 
 

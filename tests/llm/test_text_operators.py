@@ -218,3 +218,13 @@ def test_main_text():
     )
     assert main_text(page) == "Head & line\n\nFirst bold words of an article.\n\nShort"
     assert main_text("") == "" and main_text("<nav>x") == "" and re.fullmatch("plain text", main_text("plain text"))
+
+
+def test_main_text_keeps_short_ends_and_sources():
+    long, end, links = text(50, 130), text(51, 15), "".join(f"<li><a>source {i}</a>" for i in range(4))
+    site = "<div id=top><p>Site name</div><nav><a>menu</a></nav>"
+    for part in ("<p>{}</p>", "<section><p>{}</p></section>"):
+        page = f"{site}<div id=text>{part.format(long)}<div class=ad>Buy</div>{part.format(end)}</div><footer>f</footer>"
+        assert main_text(page) == f"{long}\n\n{end}"
+    found = main_text(f"{site}<article><p>{long}</p><ul>{links}</ul><p>{end}</p></article>")
+    assert found.split("\n\n") == [long, *[f"source {i}" for i in range(4)], end]
