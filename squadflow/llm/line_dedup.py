@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,13 @@ from squadflow.llm.decontamination import GAPS, text_key
 from squadflow.operators.graph import connected_components
 from squadflow.session import stored
 
-DISTANCE = 3  # bits in which the fingerprints of near-equal lines may differ
 EDITS = 0.1  # characters to edit, as a share of the longer line's
-BITS = 60
-SHORT, LONG = 6, 20  # bits of a counter for lines of fewer than 2 ** 6 words, and for all others
+GRAM = 5  # characters
+SKETCH = 64  # n-grams that stand for a line with more of them
+PICKS = 24  # n-grams picked from each line, each by an order of its own
+AGREE = 6  # picks that two lines must share before their texts are compared
+PICK_BITS, PER_LONG = 10, 6
+KEY = (0, 1, 5)  # the picks in a block key; shifted in a circle, no two keys share more than one
 
 _BREAKS = GAPS.replace("\n", "")
 _FOLDED = string.ascii_uppercase + string.digits + _BREAKS
@@ -27,43 +30,49 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(F.translate(text, _FOLDED, _INTO), "\n"), lambda line: F.array_remove(F.split(line, " "), ""))
 
 
-def simhash(words: Column) -> Column:
-    """A 60-bit fingerprint: each bit is that of most of the words' hashes; null beyond two million words."""
-    half = F.floor(F.size(words) / 2)
+def fingerprint(line: Column) -> Column:
+    """A min-hash of the line's character n-grams: 24 picks of 10 bits each, six to a long.
 
-    def fingerprint(hashes: Column, width: int) -> Column:
-        """All majorities, with one long counting every ``width``-th bit at once."""
-        each = F.lit(sum(1 << at for at in range(0, BITS, width)))
-        # Added to a counter, this sets its top bit when the count is above half.
-        bias = F.try_multiply((F.lit((1 << (width - 1)) - 1) - half).cast("long"), each)
-        out = F.lit(0).cast("long")
-        for shift in range(width):
-            bits = lambda h, shift=shift: F.shiftrightunsigned(h, shift).bitwiseAND(each)
-            counts = F.aggregate(hashes, F.lit(0).cast("long"), lambda total, h: F.try_add(total, bits(h)))
-            tops = F.shiftrightunsigned(F.try_add(counts, bias), width - 1).bitwiseAND(each)
-            out = out.bitwiseOR(F.shiftleft(tops, shift))
-        return out
-
-    hashes = F.array(F.transform(words, lambda w: F.xxhash64(w)))
-    short = F.size(words) < 1 << SHORT
-    return F.transform(hashes, lambda h: F.when(short, fingerprint(h, SHORT)).otherwise(fingerprint(h, LONG)))[0]
-
-
-def _block_keys(fingerprint: Column, lines: int) -> Column:
-    """Keys of which two fingerprints share one if they differ in at most ``DISTANCE`` bits.
-
-    Of n blocks, at least n - DISTANCE are equal then; a key is made of so many.  More lines
-    get more blocks and so longer keys, which keeps chance meetings rare.
+    Two lines share each pick with a chance that is the Jaccard similarity of their n-grams.
     """
-    blocks = DISTANCE + 2
-    while BITS * (blocks - DISTANCE) // blocks < min(lines.bit_length() + 3, 40):
-        blocks += 1
-    edges = [BITS * i // blocks for i in range(blocks + 1)]
-    masks = [
-        sum((1 << edges[b + 1]) - (1 << edges[b]) for b in chosen)
-        for chosen in combinations(range(blocks), blocks - DISTANCE)
-    ]
-    return F.array(*[F.xxhash64(F.lit(i), fingerprint.bitwiseAND(F.lit(mask))) for i, mask in enumerate(masks)])
+
+    def hashes(units: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.octet_length(units) - 2 * GRAM + 1, F.lit(1)), F.lit(2))
+        grams = F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * GRAM))))
+        return F.slice(F.sort_array(F.array_distinct(grams)), 1, SKETCH)
+
+    def picks(grams: Column) -> Column:
+        first = lambda order: F.array_min(F.transform(grams, lambda gram: F.xxhash64(gram, F.lit(order))))
+        parts = [F.shiftleft(first(i).bitwiseAND((1 << PICK_BITS) - 1), i % PER_LONG * PICK_BITS) for i in range(PICKS)]
+        return F.array(*[reduce(Column.bitwiseOR, parts[i : i + PER_LONG]) for i in range(0, PICKS, PER_LONG)])
+
+    # Two bytes for each character, so that n-grams are cut without a search for their start.
+    # One-element arrays bind what is used more than once.
+    units = F.array(F.encode(line, "UTF-16BE"))
+    return F.transform(F.transform(units, hashes), picks)[0]
+
+
+def _block_keys(fingerprint: Column) -> Column:
+    """Keys of three picks each; near-equal lines share one of them almost always."""
+    pick = lambda i: F.shiftrightunsigned(fingerprint[i // PER_LONG], i % PER_LONG * PICK_BITS).bitwiseAND((1 << PICK_BITS) - 1)
+    keys = []
+    for i in range(PICKS):
+        parts = [F.shiftleft(pick((i + step) % PICKS), at * PICK_BITS) for at, step in enumerate(KEY)]
+        keys.append(reduce(Column.bitwiseOR, parts, F.lit(i << (len(KEY) * PICK_BITS))))
+    return F.array(*keys)
+
+
+def _near(a: str, b: str) -> Column:
+    """Can lines with these columns be near-equal, by their lengths and fingerprints?"""
+    top = sum(1 << (PICK_BITS * i + PICK_BITS - 1) for i in range(PER_LONG))
+    rest = sum((1 << (PICK_BITS - 1)) - 1 << PICK_BITS * i for i in range(PER_LONG))
+    apart = F.lit(0)
+    for i in range(PICKS // PER_LONG):
+        bits = F.col(f"{a}fingerprint")[i].bitwiseXOR(F.col(f"{b}fingerprint")[i])
+        # The top bit of each pick is set if any of its bits is.
+        apart += F.bit_count((bits.bitwiseAND(rest) + rest).bitwiseOR(bits).bitwiseAND(top))
+    one, other = F.col(f"{a}length"), F.col(f"{b}length")
+    return (F.abs(one - other) <= F.greatest(one, other) * EDITS) & (apart <= PICKS - AGREE)
 
 
 def _verified(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -78,9 +87,10 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", id_column: str = "doc
     """Remove every line that is near-equal to an earlier one, of the same or another document.
 
     Lines are compared as their words, without case, punctuation and the values of digits.
-    Two lines are linked when their fingerprints (see ``simhash``) differ in at most three bits
-    and at most a tenth of their characters must be edited.  Of all lines that links connect, the first by document id and
-    position stays.  Adds ``n_lines`` and ``n_removed``; the lines left keep their form and order.
+    Two lines are linked when at most a tenth of their characters must be edited.  Such lines are found
+    by their fingerprints (see ``fingerprint``), which find nearly all lines with one typo, about 98% of
+    those with a twentieth of their characters edited, and about three quarters of those with a full tenth.  Of all lines that links
+    connect, the first by document id and position stays.  Adds ``n_lines`` and ``n_removed``; the lines left keep their form and order.
 
     Lines without words always stay.  Null texts stay null, with no lines.  Null ids come last.
     Rows that repeat a document, id and all, are treated alike.  Columns of ``docs`` that have the names of
@@ -96,16 +106,16 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", id_column: str = "doc
     words = docs.select(F.explode(_lines(F.col(text))).alias("words")).where(F.size("words") > 0)
     worded = words.select(F.xxhash64("words").alias("key"), F.array_join("words", " ").alias("line"))
     distinct = worded.groupBy("key").agg(F.first("line").alias("line"))
-    distinct = stored(distinct.withColumn("fingerprint", simhash(F.split("line", " "))), "distinct-lines")
+    distinct = distinct.withColumn("length", F.length("line")).withColumn("fingerprint", fingerprint(F.col("line")))
+    distinct = stored(distinct, "distinct-lines")
 
     # Lines that share a block key meet its first line, which links large groups through one line.
-    keys = _block_keys(F.col("fingerprint"), distinct.count())
-    met = distinct.where("fingerprint IS NOT NULL").select("key", "fingerprint", F.explode(keys).alias("block"))
+    met = distinct.select("key", "length", "fingerprint", F.explode(_block_keys(F.col("fingerprint"))).alias("block"))
     block = Window.partitionBy("block")
-    met = met.withColumn("first", F.min(F.struct("key", "fingerprint")).over(block)).withColumn("lines", F.count("*").over(block))
+    first = F.min(F.struct("key", "length", "fingerprint")).over(block)
+    met = met.withColumn("first", first).withColumn("lines", F.count("*").over(block))
     met = stored(met.where("lines > 1").drop("lines"), "line-blocks")
-    near = lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= DISTANCE
-    to_first = met.where((F.col("key") != F.col("first.key")) & near(F.col("fingerprint"), F.col("first.fingerprint")))
+    to_first = met.where((F.col("key") != F.col("first.key")) & _near("", "first."))
     links = _verified(to_first.select(F.col("first.key").alias("a"), F.col("key").alias("b")), distinct)
 
     # What is still apart meets in full, group against group.
@@ -113,10 +123,8 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", id_column: str = "doc
     met = met.drop("first").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
     several = met.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     met = stored(met.join(several.select("block"), "block"), "line-blocks")
-    other = met.select("block", *[F.col(c).alias(f"other_{c}") for c in ("key", "fingerprint", "group")])
-    apart = met.join(other, "block").where(
-        (F.col("group") < F.col("other_group")) & near(F.col("fingerprint"), F.col("other_fingerprint"))
-    )
+    other = met.select("block", *[F.col(c).alias(f"other_{c}") for c in ("key", "length", "fingerprint", "group")])
+    apart = met.join(other, "block").where((F.col("group") < F.col("other_group")) & _near("", "other_"))
     links = links.unionByName(_verified(apart.select(F.col("key").alias("a"), F.col("other_key").alias("b")), distinct))
 
     groups = connected_components(links, "a", "b").select(F.col("node").alias("key"), F.col("component").alias("group"))

@@ -154,6 +154,20 @@ def test_near_equal_lines_are_linked(spark):
     assert left <= 4  # fingerprints of lines that differ in two words of 200 are rarely far apart
 
 
+def test_short_lines_with_typos_are_found(spark):
+    pick = random.Random(5)
+    lines = [text(1000 + i, 5 + i % 26) for i in range(260)]
+    typos = []
+    for i, line in enumerate(lines):
+        for _ in range(1 + i % 2 * (len(line) // 30)):  # one typo, or up to a thirtieth of the characters and one
+            at = pick.randrange(len(line))
+            line = line[:at] + "z" + line[at + 1:]
+        typos.append(line)
+    table = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(typos))], "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in deduplicate_lines(table).collect()}
+    assert found[1] == 0 and found[2] >= 250
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("org", "/fr", "block"), ("org", "/fr", "allow")],
