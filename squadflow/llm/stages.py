@@ -18,8 +18,14 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without letters go too."""
-    found = docs.withColumn("_found", predict_language(learn_languages(docs), F.col("text")))
+    """Documents in a language that the labelled ones teach; those without letters go too.
+
+    Without labelled documents no language is known, and all documents with letters stay.
+    """
+    model = learn_languages(docs)
+    if model is None:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    found = docs.withColumn("_found", predict_language(model, F.col("text")))
     known = (F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select(docs.columns)
 

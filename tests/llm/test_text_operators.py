@@ -21,6 +21,7 @@ from squadflow.llm.language import learn_languages, predict_language
 from squadflow.llm.line_dedup import deduplicate_lines
 from squadflow.llm.mixing import fit_lengths, mix_sources
 from squadflow.llm.sharding import difference, shard_documents
+from squadflow.llm.stages import keep_known_languages
 from squadflow.llm.topk import nearest_vectors
 from squadflow.llm.url_filter import judge_urls
 from squadflow.llm.warc import read_archives, write_archives
@@ -224,6 +225,12 @@ def test_languages_are_learned_from_text(spark):
     assert all(0 <= r.found.score <= 1 for r in found)
 
 
+def test_documents_stay_when_none_has_a_language_label(spark):
+    rows = [(1, None, "some words"), (2, None, "12 34"), (3, None, None), (4, None, "été")]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    assert sorted(r.doc_id for r in keep_known_languages(spark, table, "").collect()) == [1, 4]
+
+
 def test_main_text():
     page = (
         "<head><title>no</title></head><nav><a>menu</a></nav><div class='cookie-notice'>Accept</div><article><header><h1>Head &amp; "
