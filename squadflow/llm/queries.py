@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadflow.llm.collocations import collocations
 from squadflow.llm.decontamination import decontaminate
 from squadflow.llm.html_text import extract_text
 from squadflow.llm.jaccard import near_duplicates
@@ -14,6 +15,7 @@ from squadflow.llm.mixing import mix_sources
 from squadflow.llm.sharding import shard_documents
 from squadflow.llm.topk import nearest_vectors
 from squadflow.llm.url_filter import judge_urls
+from squadflow.llm.vector_dedup import near_vectors
 from squadflow.llm.warc import read_archives, write_archives
 from squadflow.session import scratch_path
 from squadflow.sources.tables import read_table
@@ -103,3 +105,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines that nearly repeat an earlier one."""
     return deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that stand together most distinctly."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near duplicates of each vector, and which vector of each component is kept."""
+    return near_vectors(read_table(spark, folder, "embeddings"))

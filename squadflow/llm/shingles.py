@@ -32,6 +32,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of bytes, A-Z counted as a-z; ``mix`` spreads it over all bits."""
+    # A span's sum of byte * odd ** position, moved back to position 0.
+    bits = max(16, int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((_FOLD[data].astype(np.uint64) + np.uint64(1)) * _powers(bits, _ODD)[: len(data)], out=sums[1:])
+    return (sums[ends] - sums[starts]) * _powers(bits, pow(_ODD, -1, 1 << 64))[starts]
+
+
 def shingle_hashes(text: bytes | memoryview) -> np.ndarray:
     """A 64-bit hash of each run of five words; of the whole sequence if it is shorter.
 
@@ -43,11 +52,7 @@ def shingle_hashes(text: bytes | memoryview) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, dtype=np.uint64)
-    # A word's sum of byte * odd ** position, moved back to position 0.
-    bits = max(16, int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((_FOLD[data].astype(np.uint64) + np.uint64(1)) * _powers(bits, _ODD)[: len(data)], out=sums[1:])
-    words = mix((sums[ends] - sums[starts]) * _powers(bits, pow(_ODD, -1, 1 << 64))[starts])
+    words = mix(span_hashes(data, starts, ends))
     run = min(SHINGLE, len(words))
     count = len(words) - run + 1
     out = np.full(count, run, dtype=np.uint64)
