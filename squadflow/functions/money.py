@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # The first unsigned decimal number in a money text.
 NUMBER_PATTERN = r"\d+(\.\d+)?"
 
+# Money exactly as the feed should write it; everything else could be misread.
+WELL_WRITTEN = r"^€[0-9]+(\.[0-9]+)?[KM]\z"
+
 _EXACT = "decimal(27,9)"
 
 

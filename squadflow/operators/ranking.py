@@ -196,14 +196,14 @@ def top_columns(wide: DataFrame, k: int, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def global_row_number(
-    df: DataFrame, order: Sequence[Column], out: str = "row_number", partitions: int | None = None
+    df: DataFrame, order: Sequence[Column], out: str = "row_number", partitions: int | None = None, kind: str = "int"
 ) -> DataFrame:
     """Number rows 1..N in a total order without collecting them in one task.
 
     Rows are range-partitioned on the order, sorted within each partition and
     numbered locally from their position; one count per partition gives each
     partition's offset.  The order must be total (no ties) for the numbering
-    to be deterministic.
+    to be deterministic.  ``kind`` is the numbers' type.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -225,7 +225,7 @@ def global_row_number(
     # partition count.
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(prior), F.lit(0)).alias("_offset"))
     numbered = ranged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(out, (F.col("_offset") + local + 1).cast("int")).drop(
+    return numbered.withColumn(out, (F.col("_offset") + local + 1).cast(kind)).drop(
         "_part", "_mono", "_offset"
     )
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from squadflow.functions.dates import utc_day
 from squadflow.functions.football import DEFAULT_FORMATION
 from squadflow.functions.money import exact_sum, money_thousands
-from squadflow.operators.incremental import consecutive_pairs, numbered_versions, upsert_latest, version_history
+from squadflow.operators.incremental import consecutive_pairs, numbered_versions, time_bucket, upsert_latest, version_history
 from squadflow.operators.sketches import heavy_hitters
 from squadflow.plans.lineups import strongest_formation
 from squadflow.plans.questions import (
@@ -40,6 +40,9 @@ HISTORY_COLUMNS = ("club", "position", "overall", "value", "wage")
 FREQUENT_SUPPORT = 0.01
 FREQUENT_SLACK = 0.001
 
+# Changes of a player that are this far apart belong to different bursts.
+BURST_GAP_SECONDS = 3600
+
 # Relative standard error asked of the daily distinct-player sketch.
 DAILY_PLAYERS_RSD = 0.01
 
@@ -170,6 +173,26 @@ def duplicate_delta_rows(spark: SparkSession, folder: str) -> DataFrame:
     return groups.where(F.col("copies") > 1)
 
 
+def player_change_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of two or more changes of a player, each less than an hour after the one before.
+
+    Changes within one clock hour always belong together, so each player is
+    reduced to one row per hour with changes.  Only those rows meet in a window.
+    """
+    changes = tables.roster_deltas(spark, folder).select("id", "updated_at").distinct()
+    hours = changes.groupBy("id", time_bucket("updated_at", BURST_GAP_SECONDS).alias("_hour")).agg(
+        F.min("updated_at").alias("_first"), F.max("updated_at").alias("_last"), F.count(F.lit(1)).alias("_changes")
+    )
+    in_order = Window.partitionBy("id").orderBy("_hour")
+    pause = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    starts = F.coalesce((pause >= BURST_GAP_SECONDS * 1_000_000).cast("int"), F.lit(0))
+    bursts = hours.withColumn("_starts", starts).withColumn("_burst", F.sum("_starts").over(in_order))
+    found = bursts.groupBy("id", "_burst").agg(
+        F.min("_first").alias("started_at"), F.max("_last").alias("ended_at"), F.sum("_changes").alias("changes")
+    )
+    return found.where(F.col("changes") > 1).drop("_burst")
+
+
 def approx_daily_active_players(spark: SparkSession, folder: str) -> DataFrame:
     """Exact rows and approximate distinct players per file day (HyperLogLog++)."""
     d = tables.roster_deltas(spark, folder).select("id", "delta_date")

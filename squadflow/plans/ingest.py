@@ -17,6 +17,7 @@ from squadflow.functions.dates import month_day_year
 from squadflow.functions.football import POSITION_CODES
 from squadflow.functions.money import money_thousands
 from squadflow.operators.cleaning import curated_names
+from squadflow.operators.text_types import column_types
 from squadflow.plans.roster import curate, one_per_player
 from squadflow.session import scratch_path
 from squadflow.sources import tables
@@ -167,3 +168,17 @@ def position_code_audit(spark: SparkSession, folder: str) -> DataFrame:
     counted = bad.groupBy("position").agg(F.count(F.lit(1)).alias("rows"))
     fixable = F.coalesce(F.upper(F.trim(pos)).isin(valid), F.lit(False))
     return counted.select("position", "rows", fixable.alias("fixable"))
+
+
+def file_type_drift(base: DataFrame, daily: DataFrame, file: str = "delta_date") -> DataFrame:
+    """The type that each column of each daily file would be read as, and whether it differs from the base file's.
+
+    Both tables hold the files' text (``scan_csv_text``); ``file`` tells the daily files apart, and
+    only the base file's columns are reported.  A column without values has no type and doesn't differ.
+    """
+    found = column_types(daily.select(file, *[f"`{name}`" for name in base.columns]), [file])
+    usual = column_types(base).withColumnRenamed("type", "base_type")
+    return found.join(usual, "column_name").select(
+        F.col(file).cast("date").alias(file), "column_name", F.col("type").alias("file_type"), "base_type",
+        F.coalesce(F.col("type") != F.col("base_type"), F.lit(False)).alias("drifted"),
+    )

@@ -20,6 +20,16 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+def scan_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files with a header row as they are: every column is text, spaces included.
+
+    Quoted values may hold line breaks.  Folders named ``column=value`` add that column, as text too.
+    """
+    names = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).dtypes
+    schema = ", ".join(f"`{name}` string" for name, _ in names)
+    return spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"').csv(path)
+
+
 def scan_parquet(spark: SparkSession, *paths: str, merge_schema: bool = True) -> DataFrame:
     """Read Parquet under the union of the files' schemas.
 
