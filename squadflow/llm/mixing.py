@@ -11,7 +11,7 @@ from squadflow.llm.numbering import number_rows
 from squadflow.session import stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
-RESERVED_DOCUMENTS = 8  # budget, in documents of median length, that is left to the exact fit
+RESERVED_DOCUMENTS = 8  # part of the budget that is left to the exact fit, in documents of median length
 
 
 def word_count(text: Column) -> Column:
@@ -51,34 +51,31 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come nearest to ``budget``.
 
-    Every length first gives its share of documents, rounded down.  Longest
-    first, further documents fill the rest up to a reserve, and a bounded
-    knapsack finds the documents whose words come nearest to what is left.
+    All lengths first give the same share of their documents, rounded down, and then
+    one more each in seeded order, down to a reserve of more than twice the longest document.  A bounded
+    knapsack over the documents left finds those whose words come nearest to the reserve.  Lengths must be above zero.
     """
-    taken = np.zeros(len(lengths), dtype=np.int64)
     total = int((lengths * counts).sum())
     if budget <= 0 or not total:
-        return taken
-    if budget >= total:
-        return counts.astype(np.int64)
-    taken = np.floor(counts * (budget / total)).astype(np.int64)
+        return np.zeros(len(lengths), dtype=np.int64)
+    if 2 * budget > total:  # the fewer documents are fitted, the more are free for the knapsack
+        return counts.astype(np.int64) - fit_lengths(lengths, counts, total - budget)
+    reserve = 2 * int(lengths.max()) + RESERVED_DOCUMENTS * int(np.median(lengths))
+    taken = np.floor(counts * (max(0, budget - reserve) / total)).astype(np.int64)
     left = budget - int((lengths * taken).sum())
+    turns = np.random.default_rng(len(lengths)).permutation(len(lengths))
+    turns = turns[(counts - taken)[turns] > 0]
+    more = turns[np.cumsum(lengths[turns]) <= left - reserve]
+    taken[more] += 1
+    left -= int(lengths[more].sum())
     free = counts - taken
-    reserve = RESERVED_DOCUMENTS * int(np.median(np.repeat(lengths, np.minimum(free, 1))))
-    for i in np.argsort(-lengths):
-        more = min(int(free[i]), max(0, left - reserve) // int(lengths[i]))
-        taken[i] += more
-        free[i] -= more
-        left -= more * int(lengths[i])
-    if left <= 0:
-        return taken
-
-    top = left + int(lengths[free > 0].min())
+
+    top = 2 * left  # taking nothing is as near as that
     reached = np.zeros(top + 1, dtype=bool)
     reached[0] = True
     by = np.full(top + 1, -1, dtype=np.int64)
     pieces: list[tuple[int, int]] = []
-    for i in np.flatnonzero(free > 0):
+    for i in turns[free[turns] > 0]:
         rest, step = min(int(free[i]), top // int(lengths[i])), 1
         while rest and not reached[left]:
             n = min(step, rest)
@@ -102,8 +99,11 @@ def fit_lengths(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndar
 def _plan_source(rows: pd.DataFrame) -> pd.DataFrame:
     size, target = int(rows["source_size"].iloc[0]), float(rows["target"].iloc[0])
     passes = int(target // size) if size else 0
-    extra = fit_lengths(rows["size"].to_numpy(), rows["docs"].to_numpy(), round(target - passes * size))
-    return rows.assign(passes=passes, extra=extra)
+    rows = rows.sort_values("size").assign(_passes=passes, _extra=0)
+    worded = rows["size"].to_numpy() > 0
+    lengths, counts = (rows[name].to_numpy()[worded] for name in ("size", "docs"))
+    rows.loc[worded, "_extra"] = fit_lengths(lengths, counts, round(target - passes * size))
+    return rows
 
 
 def mix_sources(
@@ -141,12 +141,12 @@ def mix_sources(
     targets = source_targets(named, weights, share, most).drop("source")
     plan = lengths.join(targets, "_source").groupBy("_source").applyInPandas(
         _plan_source,
-        "_source string, size long, docs long, source_size long, target double, passes long, extra long",
+        "_source string, size long, docs long, source_size long, target double, _passes long, _extra long",
     )
     plan = stored(plan.drop("docs"), "mixing")
     seeded = F.xxhash64(F.lit(seed), *[c for c, kind in docs.dtypes if c in kept and "map<" not in kind])
     numbered = number_rows(rows, ["_source", "size"], seeded, "_turn", total=docs.count())
-    copies = F.col("passes") + (F.col("_turn") < F.col("extra")).cast("int")
+    copies = F.col("_passes") + (F.col("_turn") < F.col("_extra")).cast("int")
     return numbered.join(plan, ["_source", "size"]).select(
         *kept, "size", "source_size", "target", copies.cast("int").alias("copies")
     )

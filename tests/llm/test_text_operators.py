@@ -89,13 +89,34 @@ def test_mix_meets_its_targets(docs):
 
 def test_fit_lengths_finds_the_nearest_sum():
     pick = random.Random(3)
-    for _ in range(50):
-        lengths = np.array(sorted(pick.sample(range(1, 30), 4)))
-        counts = np.array([pick.randint(1, 3) for _ in lengths])
+    for _ in range(200):
+        lengths = np.array(sorted(pick.sample(range(1, 60), 5)))
+        counts = np.array([pick.randint(1, 4) for _ in lengths])
         budget = pick.randint(1, int((lengths * counts).sum()))
         got = fit_lengths(lengths, counts, budget)
         assert (got >= 0).all() and (got <= counts).all()
-        assert abs(int((got * lengths).sum()) - budget) <= lengths.max()
+        sums = {0}
+        for length, count in zip(lengths.tolist(), counts.tolist()):
+            sums = {s + k * length for s in sums for k in range(count + 1)}
+        assert abs(int((got * lengths).sum()) - budget) == min(abs(s - budget) for s in sums)
+
+
+def test_long_and_short_documents_are_taken_alike():
+    lengths, counts = np.arange(1, 2001), np.ones(2000, dtype=int)
+    got = fit_lengths(lengths, counts, int(lengths.sum() * 0.8))
+    assert int((got * lengths).sum()) == int(lengths.sum() * 0.8)
+    assert abs(got[:1000].mean() - got[1000:].mean()) < 0.1
+
+
+def test_texts_without_words_mix_with_others(spark):
+    rows = [(i, "w " * (i % 7), "a", "kept") for i in range(50)] + [(i, t, s, None) for i, t in ((90, None), (91, "")) for s in "abc"]
+    rows += [(100 + i, text(i, 30), s, "kept") for i in range(40) for s in "bcd"]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, extra string").withColumn("passes", F.lit(1))
+    mixed = mix_sources(table).collect()
+    assert len(mixed) == len(rows) and {(r.extra, r.passes) for r in mixed} == {("kept", 1), (None, 1)}
+    for name in "abcd":
+        taken = sum(r["size"] * r.copies for r in mixed if r.source == name)
+        assert abs(taken - next(r.target for r in mixed if r.source == name)) <= 15
 
 
 def test_shards_keep_equal_texts_together(docs):
@@ -249,3 +270,21 @@ def test_main_text_keeps_short_ends_and_sources():
         assert main_text(page) == f"{long}\n\n{end}"
     found = main_text(f"{site}<article><p>{long}</p><ul>{links}</ul><p>{end}</p></article>")
     assert found.split("\n\n") == [long, *[f"source {i}" for i in range(4)], end]
+
+
+@pytest.mark.parametrize("open_tag, close_tag", [
+    ("<div class='with-sidebar'>", "</div>"), ("<article class='share-enabled comments-open'>", "</article>"), ("<form action=x>", "</form>"),
+    ("<div id=search-page><div class=widget>", "</div></div>"),
+])
+def test_wrappers_of_the_article_stay_whatever_their_names(open_tag, close_tag):
+    long, end = text(60, 90), text(61, 12)
+    aside = "<div class=sidebar><p>Other news of the day</div><div class=comments><p>me too</div>"
+    page = f"<nav><a>menu</a></nav>{open_tag}<h1>Head</h1><p>{long}<p>{end}{aside}{close_tag}<footer>f</footer>"
+    assert main_text(page) == f"Head\n\n{long}\n\n{end}"
+
+
+def test_adverts_end_where_their_elements_end():
+    long = text(62, 60)
+    for page in (f"<p>{long}<p class=ad>Buy<p>Next", f"<p>{long}</p><ul><li class=ad>Buy<li>Next</ul>",
+                 f"<p>{long}</p><table><tr><td class=ad>Buy<td>Next</table>", f"<p>{long}</p><p><span class=advert>Buy <span>now</span></span>Next</p>"):
+        assert main_text(f"<article>{page}</article>") == f"{long}\n\nNext"
