@@ -11,11 +11,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from squadflow.plans import club_totals, clubs, daily_run, deltas, export, ingest, learning, lineups, players
+from squadflow.plans import budget_lineups, budget_lineups, club_totals, clubs, daily_run, deltas, export, ingest, learning, lineups, players
 from squadflow.plans import questions, similarity, transfers
 from squadflow.streaming import hourly_changes
 
-MODULES = (questions, lineups, club_totals, clubs, players, ingest, deltas, transfers, export, daily_run,
+MODULES = (questions, lineups, budget_lineups, club_totals, clubs, players, ingest, deltas, transfers, export, daily_run,
            learning, similarity, hourly_changes)
 
 
