@@ -16,8 +16,8 @@ from squadflow.llm.sharding import shard_documents
 from squadflow.llm.topk import nearest_vectors
 from squadflow.llm.url_filter import judge_urls
 from squadflow.llm.vector_dedup import near_vectors
-from squadflow.llm.warc import read_archives, write_archives
-from squadflow.session import scratch_path
+from squadflow.llm.warc import base32, read_archives, write_archives
+from squadflow.session import scratch_path, stored
 from squadflow.sources.tables import read_table
 
 SHARDS = 24
@@ -91,14 +91,23 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that the pages become in WARC archives, as read back from them."""
+    """The records that the pages become in WARC archives, as read back from them.
+
+    Sizes and digests are those of the payloads that were read; a revisit has those of the response it refers to.
+    """
     path = scratch_path(spark, "warc")
     write_archives(read_table(spark, folder, "pages"), path)
     page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
-    return read_archives(spark, path).select(
-        page("record_id").alias("page_id"), "payload_bytes",
-        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
-        "record_type", page("refers_to").alias("refers_to"),
+    records = stored(read_archives(spark, path, payload=True).select(
+        page("record_id").alias("page_id"), "record_type", page("refers_to").alias("refers_to"),
+        F.octet_length("payload").cast("long").alias("bytes"), F.sha1("payload").alias("digest"),
+    ), "records")
+    source = F.coalesce("refers_to", "page_id").alias("source")
+    payloads = records.where("record_type = 'response'").dropDuplicates(["page_id"]).select(
+        F.col("page_id").alias("source"), F.col("bytes").alias("payload_bytes"), base32(F.col("digest")).alias("payload_digest")
+    )
+    return records.select("page_id", "record_type", "refers_to", source).join(payloads, "source", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
 

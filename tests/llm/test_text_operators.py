@@ -20,6 +20,7 @@ from squadflow.llm.jaccard import near_duplicates, one_of_each_group
 from squadflow.llm.language import learn_languages, predict_language
 from squadflow.llm.line_dedup import deduplicate_lines
 from squadflow.llm.mixing import fit_lengths, mix_sources
+from squadflow.llm.queries import archived_pages
 from squadflow.llm.sharding import difference, shard_documents
 from squadflow.llm.stages import keep_known_languages
 from squadflow.llm.topk import nearest_vectors
@@ -223,6 +224,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert [r.record_id for r in revisits.collect()] == ["<urn:page:1>"]
 
 
+def test_archived_pages_match_their_html(spark, tmp_path):
+    import base64
+
+    html = {1: "<p>a", 2: None, 3: "<p>a", 4: "", 5: "<p>é" * 3000, 6: "<p>a"}
+    table = spark.createDataFrame([(i, f"http://x/{i}", h) for i, h in html.items()], "page_id long, url string, html string")
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    rows = {r.page_id: tuple(r)[1:] for r in archived_pages(spark, str(tmp_path)).collect()}
+    for page, text in html.items():
+        data = (text or "").encode()
+        last = max(i for i, other in html.items() if (other or "") == (text or ""))
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        assert rows[page] == (len(data), digest, *(("response", None) if last == page else ("revisit", last)))
+
+
 def test_nearest_vectors_match_brute_force(spark):
     random_vectors = np.random.default_rng(4).normal(0, 0.3, (400, 8))
     rows = [(i, [float(x) for x in v]) for i, v in enumerate(random_vectors)]
