@@ -132,7 +132,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", rem
     # Between a gap put before the text and one put after it, gaps outnumber words by one.
     gaps = F.regexp_count(F.concat(F.lit(" "), text, F.lit(" ")), F.lit(GAP))
     judged = (
-        docs.select(*kept, F.coalesce(gaps - 1, F.lit(0)).cast("long").alias("n_words"), text_key(F.col(text)).alias("text_key"))
+        docs.select(F.struct(*kept).alias("row"), F.coalesce(gaps - 1, F.lit(0)).cast("long").alias("n_words"), text_key(F.col(text)).alias("text_key"))
         .join(found, "text_key", "left")
         .withColumn("n_hit", F.coalesce(F.size("_hit"), F.lit(0)).cast("long"))
         .withColumn("items", F.coalesce("items", F.array().cast("array<string>")))
@@ -140,9 +140,11 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text: str = "text", rem
     if remove == "documents":
         judged = judged.where("n_hit = 0")
     elif remove == "spans":
-        pieces = F.split(F.regexp_replace(text, f"({WORD_AFTER_GAP})", "$1\u0000"), "\u0000")
+        before = F.col("row")[text]
+        pieces = F.split(F.regexp_replace(before, f"({WORD_AFTER_GAP})", "$1\u0000"), "\u0000")
         clean = F.array_join(F.filter(pieces, lambda p, i: ~F.array_contains("_hit", i + 1)), "")
-        judged = judged.withColumn(text, F.when(F.col("n_hit") > 0, clean).otherwise(F.col(text)))
+        cut = F.when(F.col("n_hit") > 0, clean).otherwise(before).alias(text)
+        judged = judged.withColumn("row", F.struct(*[cut if c == text else F.col("row")[c].alias(c) for c in kept]))
     elif remove != "nothing":
         raise ValueError(f"remove must be nothing, documents or spans, not {remove!r}")
-    return judged.select(*kept, *added)
+    return judged.select("row.*", *added)

@@ -134,10 +134,12 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", id_column: str = "doc
     first = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("*").alias("lines")).where("lines > 1")
     later = grouped.join(first, "group").where(place != F.col("first"))
     removed = later.groupBy("document").agg(F.collect_set("at").alias("removed"))
-    split = F.split(text, "\n")
+    before = F.col("row")[text]
+    split = F.split(before, "\n")
     left = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("removed", i)), "\n")
-    return docs.withColumn("document", here).join(removed, "document", "left").select(
-        *[F.when(F.col("removed").isNull(), F.col(c)).otherwise(left).alias(c) if c == text else c for c in kept],
+    rows = docs.select(F.struct(*kept).alias("row"), here.alias("document")).join(removed, "document", "left")
+    return rows.select(
+        *[(F.when(F.col("removed").isNull(), before).otherwise(left) if c == text else F.col("row")[c]).alias(c) for c in kept],
         F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
     )

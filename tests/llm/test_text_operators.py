@@ -156,6 +156,16 @@ def test_decontamination(spark):
     assert decontaminate(table, tests.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_columns_keep_their_names_and_values(spark):
+    item = " ".join(words(20, 14))
+    names = ["text_key", "_hit", "document", "removed", "row"]
+    rows = [(1, f"start {item} end\nlast", *names), (2, f"other\n{item}", *names)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{name} string" for name in names))
+    tests = spark.createDataFrame([(7, item)], "item_id long, text string")
+    for found in (decontaminate(table, tests), decontaminate(table, tests, remove="spans"), deduplicate_lines(table)):
+        assert all([r[name] for name in names] == names for r in found.collect()) and found.count() == 2
+
+
 def test_lines(spark):
     long = " ".join(words(30, 60))
     rows = [
