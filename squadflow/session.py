@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _written: set[str] = set()  # tables that stored_at wrote and discard has not deleted
 
 
@@ -58,10 +61,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return stored_at(df, label)[0]
 
 
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Queries that end in here delete their shuffle files, which otherwise stay until the driver collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def stored_at(df: DataFrame, label: str) -> tuple[DataFrame, str]:
     """``stored``, with the new table's path, which ``discard`` takes."""
     path = scratch_path(df.sparkSession, label)
-    df.write.mode("error").parquet(path)
+    with _shuffles_deleted(df.sparkSession):
+        df.write.mode("error").parquet(path)
     _written.add(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
