@@ -1,8 +1,11 @@
 """Exact near-duplicate groups: documents whose word shingles have a Jaccard similarity of 0.8 or more.
 
-The join follows a token-group matrix.  Similar documents are first put into groups, each
-group stands in the matrix under the union of its documents' tokens, and only
-groups that a document can still reach the threshold with are opened.
+1. A set that is similar to another shares at least 80% of its shingles with it.  Most
+   documents don't have as many that any other document holds, and are done.
+2. The sets that are left are grouped: each is compared with the most typical set
+   among those that have a smallest shingle in common with it.
+3. The groups stand in a token-group matrix, each under the union of its sets' shingles.  A set
+   opens a group only if it shares enough of that union; only then is it compared with the group's sets.
 """
 
 from __future__ import annotations
@@ -11,121 +14,117 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from squadflow.llm.decontamination import text_key
-from squadflow.llm.shingles import mix, shingle_hashes, shingle_set
+from squadflow.llm.shingles import mix, shingle_set
 from squadflow.operators.graph import connected_components
-from squadflow.session import stored
+from squadflow.session import discard, stored, stored_at
 
 THRESHOLD = 80  # percent
-COUNTER_BITS = 20
-SLICES = 64
-GROUPING_ROUNDS = 4
+PROBE = 10  # percent of a set's shingles; so many of those shared with a similar set are looked at first
+ORDERS = 4  # orders of the shingles in which sets meet under their smallest one
+UNION_SHINGLES = 1 << 17  # larger groups stand in the matrix in several parts
+SIGNATURE = StructType().add("n", LongType()).add("a", LongType()).add("b", LongType()).add("tokens", ArrayType(LongType()))
 
 
-def frequent_shingles(texts: DataFrame) -> np.ndarray:
-    """One flag for each of 2 ** 20 hash ranges: does it hold far more shingles than the others?
+def _least_shared(n: Column | int) -> Column | int:
+    """How many shingles a set of ``n`` shares at least with a similar one."""
+    return -(-THRESHOLD * n // 100) if isinstance(n, int) else F.ceil(F.lit(THRESHOLD) * n / 100)
 
-    ``texts`` has one binary column.  Each task counts its shingles by range,
-    and the counts are summed slice by slice, so their size never depends on the data's.
-    """
-    width, names, schema = (1 << COUNTER_BITS) // SLICES, ["slice", "counts"], "slice int, counts binary"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-        for batch in batches:
-            pending = []
-            for text in batch.column(0):
-                if text.is_valid:
-                    hashes = shingle_hashes(text.as_buffer()) >> np.uint64(64 - COUNTER_BITS)
-                    pending.append(hashes.astype(np.int64))
-            for start in range(0, len(pending), 512):
-                total += np.bincount(np.concatenate(pending[start : start + 512]), minlength=len(total))
-        parts = [part.tobytes() for part in np.split(total, SLICES)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, part = np.zeros(width, dtype=np.int64), None
-        for batch in batches:
-            part = batch.column("slice")[0].as_py() if len(batch) else part
-            for counts in batch.column("counts"):
-                total += np.frombuffer(counts.as_buffer(), dtype=np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], names)
-
-    loads = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
-    for row in texts.mapInArrow(count, schema).groupBy("slice").applyInArrow(add, schema).collect():
-        loads[row["slice"] * width : (row["slice"] + 1) * width] = np.frombuffer(row["counts"], dtype=np.int64)
-    usual = np.median(loads)
-    return loads > usual + 8 * np.sqrt(usual) + 16
-
-
-def _signature(frequent: np.ndarray):
-    """(n, a, b, tokens) of a text: its number of shingles, two hashes of their set, and its tokens.
-
-    The tokens are the first shingles in an order that all texts share:
-    frequent ones last, then by hash.  There are enough of them that a text without any of them misses
-    more than the threshold allows.
-    """
 
-    packed = np.packbits(frequent)
-
-    @F.arrow_udf("struct<n:long,a:long,b:long,tokens:array<long>>")
-    def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        flags = np.unpackbits(packed).astype(bool)
-        for texts in batches:
-            facts, tokens, ends = np.zeros((3, len(texts)), dtype=np.uint64), [np.zeros(0, dtype=np.uint64)], [0]
-            for i, text in enumerate(texts):
-                found = shingle_set(text.as_buffer()) if text.is_valid else tokens[0]
-                n = len(found)
-                if n:
-                    late = flags[(found >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-                    first = np.concatenate((found[~late], found[late]))[: n - -(-THRESHOLD * n // 100) + 1]
-                    tokens.append(first)
-                    facts[:, i] = n, found.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(found + np.uint64(1)))
-                ends.append(ends[-1] + (len(first) if n else 0))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens).view(np.int64)))
-            columns = [pa.array(row.view(np.int64)) for row in facts]
-            yield pa.StructArray.from_arrays([*columns, lists], ["n", "a", "b", "tokens"])
-
-    return signature
-
-
-@F.arrow_udf(BooleanType())
-def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Do two texts reach the threshold?"""
-    for left, right in batches:
-        out, last, ours = [], None, None
-        for a, b in zip(left, right):
-            if last is None or not a.equals(last):
-                last, ours = a, shingle_set(a.as_buffer())
-            theirs = shingle_set(b.as_buffer())
-            both = len(np.intersect1d(ours, theirs, assume_unique=True))
-            out.append(100 * both >= THRESHOLD * (len(ours) + len(theirs) - both))
-        yield pa.array(out, pa.bool_())
-
-
-def _links(pairs: DataFrame, sets: DataFrame, bodies: DataFrame) -> DataFrame:
-    """The (a, b) among ``pairs`` of set numbers that are similar.
-
-    Shared first tokens bound the overlap: of the set whose tokens end first in the
-    common order, only the rest can still be shared unseen.  What passes is compared by its whole texts.
-    """
-    side = lambda node: sets.select(F.col("node").alias(node), F.col("n").alias(f"n_{node}"), F.col("tokens").alias(f"tokens_{node}"))
-    seen = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    unseen = F.greatest(F.col("n_a") - F.size("tokens_a"), F.col("n_b") - F.size("tokens_b"))
-    able = (100 + THRESHOLD) * (seen + unseen) >= THRESHOLD * (F.col("n_a") + F.col("n_b"))
-    pairs = stored(pairs.join(side("b"), "b").join(side("a"), "a").where(able).select("a", "b"), "candidates")
-    left = bodies.select(F.col("node").alias("a"), F.col("body").alias("left"))
-    right = bodies.select(F.col("node").alias("b"), F.col("body").alias("right"))
-    return stored(pairs.join(right, "b").join(left, "a").where(_similar("left", "right")).select("a", "b"), "links")
+def _enough(shared: Column, n: Column, m: Column) -> Column:
+    """Do sets of ``n`` and ``m`` shingles that share so many reach the threshold?"""
+    return (100 + THRESHOLD) * shared.cast("long") >= THRESHOLD * (n + m)
 
 
-def _close(n: Column, m: Column) -> Column:
-    """Can sets of these sizes reach the threshold?"""
-    return (100 * n >= THRESHOLD * m) & (100 * m >= THRESHOLD * n)
+@F.arrow_udf(SIGNATURE)
+def _signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """(n, a, b, tokens) of a text: its number of shingles, two hashes of their set, and the smallest shingles.
+
+    Of the shingles that two similar sets share, both have the first ``PROBE`` percent among their tokens.
+    """
+    for texts in batches:
+        facts, tokens, ends = np.zeros((3, len(texts)), dtype=np.uint64), [np.zeros(0, dtype=np.uint64)], [0]
+        for i, text in enumerate(texts):
+            found = shingle_set(text.as_buffer()) if text.is_valid else tokens[0]
+            n = len(found)
+            first = found[: n - _least_shared(n) - (-PROBE * n // 100)]
+            if n:
+                tokens.append(first)
+                facts[:, i] = n, found.sum(dtype=np.uint64), np.bitwise_xor.reduce(mix(found + np.uint64(1)))
+            ends.append(ends[-1] + len(first))
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(tokens).view(np.int64)))
+        columns = [pa.array(row.view(np.int64)) for row in facts]
+        yield pa.StructArray.from_arrays([*columns, lists], ["n", "a", "b", "tokens"])
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for texts in batches:
+        yield pa.array([shingle_set(text.as_buffer()).view(np.int64) for text in texts], pa.list_(pa.int64()))
+
+
+def _held_twice(sets: DataFrame) -> DataFrame:
+    """(node, n, token, holders) of the tokens that several of the sets hold."""
+    rows = sets.select("node", "n", F.explode("tokens").alias("token"))
+    holders = rows.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    return rows.join(holders, "token")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets reach the threshold."""
+    side = lambda node: sets.select(*[F.col(c).alias(f"{c}_{node}") for c in ("node", "n", "tokens")]).withColumnRenamed(f"node_{node}", node)
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    reached = _enough(F.size(F.array_intersect("tokens_a", "tokens_b")), F.col("n_a"), F.col("n_b"))
+    return stored(both.where(reached).select("a", "b"), "links")
+
+
+def _to_typical(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b): each set with the most typical of those that share its smallest token, in several orders.
+
+    The tokens of a typical set are held by most others, as an original's are by its altered copies.
+    """
+    smallest = [F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, F.lit(i)))) for i in range(ORDERS)]
+    picked = sets.select("node", "n", "shared", "typical", F.explode(F.array(*smallest)).alias("pick"))
+    best = picked.groupBy("pick").agg(F.max(F.struct("typical", "node", "n", "shared")).alias("best"))
+    met = picked.join(best, "pick").where(F.col("node") != F.col("best.node"))
+    able = _enough(F.least("shared", "best.shared"), F.col("n"), F.col("best.n"))
+    return met.where(able).select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b")).distinct()
+
+
+def _across_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that can still be similar, by the token-group matrix."""
+    grouped = sets.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("members"), F.sum("shared").alias("total"))
+    part = F.pmod(F.xxhash64("node"), F.floor(F.col("total") / UNION_SHINGLES) + 1)
+    grouped = stored(grouped.join(sizes, "group").withColumn("part", part), "grouped-sets")
+
+    # Rare tokens come first, so a similar set holds one of these.  Sets of smaller groups ask for larger ones.
+    first = F.slice("tokens", 1, (F.col("shared") - _least_shared(F.col("n")) + 1).cast("int"))
+    rank = F.struct("members", "group")
+    tokens = grouped.select("node", rank.alias("rank"), "group", "part", F.explode(first).alias("token"))
+    several = tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    tokens = stored(tokens.join(several.select("token"), "token"), "group-tokens")
+    matrix = tokens.select("token", F.col("rank").alias("other"), F.col("part").alias("other_part")).distinct()
+    asked = tokens.join(matrix, "token").where(F.col("rank") < F.col("other")).select(
+        "node", F.col("other.group").alias("group"), F.col("other_part").alias("part")
+    ).distinct()
+
+    unions = grouped.groupBy("group", "part").agg(
+        F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"), F.min("n").alias("least"), F.max("n").alias("most")
+    )
+    asking = asked.join(sets.select("node", "n", "shared", "tokens"), "node").join(unions, ["group", "part"])
+    smallest = F.greatest("least", _least_shared(F.col("n")))
+    opened = asking.where(
+        (smallest <= F.col("most")) & _enough(F.size(F.array_intersect("tokens", "union")), F.col("n"), smallest)
+    )
+    opened = stored(opened.select("node", "n", "shared", "group", "part"), "opened-groups")
+    members = grouped.select("group", "part", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "shared")])
+    able = _enough(F.least("shared", "other_shared"), F.col("n"), F.col("other_n"))
+    return opened.join(members, ["group", "part"]).where(able).select(F.col("node").alias("a"), F.col("other_node").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_id") -> DataFrame:
@@ -139,56 +138,40 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     apart and ``component`` numbers the components, null without shingles; the other
     columns of ``docs`` are not returned.
     """
-    body = F.col(text).cast("binary")
-    texts = docs.select(text_key(F.col(text)).alias("text_key"), body.alias("body"))
-    frequent = frequent_shingles(texts.select("body"))
-    signed = docs.select(F.col(id_column).alias("id"), text_key(F.col(text)).alias("text_key"), _signature(frequent)(body).alias("s"))
-    signed = stored(signed.select("id", "text_key", "s.*"), "signatures")
+    spark, body = docs.sparkSession, F.col(text).cast("binary")
+    signed = docs.select(F.col(id_column).alias("id"), text_key(F.col(text)).alias("text_key"), _signature(body).alias("s"))
+    signed, signed_at = stored_at(signed.select("id", "text_key", "s.*"), "signatures")
 
     # Equal sets are one node from here on.
-    sets = signed.where("n > 0").groupBy("n", "a", "b").agg(
+    facts = stored(signed.drop("tokens"), "shingle-counts")
+    nodes = signed.where("n > 0").groupBy("n", "a", "b").agg(
         F.min("id").alias("id"), F.min("text_key").alias("text_key"), F.first("tokens").alias("tokens")
     )
-    sets = stored(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-    holders = F.count("*").over(Window.partitionBy("token"))
-    tokens = sets.select("node", "n", F.explode("tokens").alias("token")).withColumn("holders", holders)
-    tokens = stored(tokens.where("holders > 1"), "tokens")
-
-    met = tokens.select("node").distinct().join(sets.select("node", "text_key"), "node")
-    bodies = stored(met.join(texts, "text_key").groupBy("node").agg(F.first("body").alias("body")), "texts")
-
-    # Groups: sets meet under one of their tokens.  Each is compared with the most typical set there, whose
-    # tokens most others hold, as an original's are among its altered copies.
-    links = None
-    for turn in range(GROUPING_ROUNDS):
-        picked = tokens.groupBy("node", "n").agg(
-            F.min(F.xxhash64("token", F.lit(turn))).alias("pick"), (F.sum("holders") / F.col("n")).alias("typical")
-        )
-        best = picked.groupBy("pick").agg(F.max(F.struct("typical", "node", "n")).alias("best"))
-        met = picked.join(best, "pick").where((F.col("node") != F.col("best.node")) & _close(F.col("n"), F.col("best.n")))
-        found = met.select(F.least("node", "best.node").alias("a"), F.greatest("node", "best.node").alias("b"))
-        links = found if links is None else links.unionByName(found)
-    links = _links(links.distinct(), sets, bodies)
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    discard(spark, signed_at)
+
+    # Sets with enough shingles that others hold too: first by some of their shingles, then by all.
+    probed = _held_twice(nodes).groupBy("node").agg(F.first("n").alias("n"), F.count("*").alias("seen"))
+    probed = probed.where(F.col("seen") >= F.ceil(PROBE * _least_shared(F.col("n")) / 100)).select("node")
+    probed = stored(probed.join(nodes.select("node", "n", "text_key"), "node"), "probed-sets")
+    texts = docs.select(text_key(F.col(text)).alias("text_key"), body.alias("body")).join(probed, "text_key").dropDuplicates(["node"])
+    whole = stored(texts.select("node", "n", _shingles("body").alias("tokens")), "whole-sets")
+    sets = _held_twice(whole).groupBy("node").agg(
+        F.first("n").alias("n"), F.count("*").alias("shared"), F.sum("holders").alias("held"),
+        F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("tokens"),
+    ).where(F.col("shared") >= _least_shared(F.col("n")))
+    typical = (F.col("held") / F.col("n")).alias("typical")
+    sets = stored(sets.select("node", "n", "shared", typical, F.col("tokens.token").alias("tokens")), "shared-sets")
+
+    links = _similar(_to_typical(sets), sets)
     groups = connected_components(links, "a", "b").withColumnRenamed("component", "group")
-
-    # The matrix: tokens by group.  A token in one group only opens nothing.
-    matrix = tokens.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    several = matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    matrix = stored(matrix.join(several.select("token"), "token"), "token-groups")
-    other = matrix.select("token", *[F.col(c).alias(f"other_{c}") for c in ("node", "n", "group")])
-    opened = matrix.join(other, "token").where(
-        (F.col("group") < F.col("other_group")) & _close(F.col("n"), F.col("other_n"))
-    )
-    opened = opened.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
-    links = links.unionByName(_links(opened, sets, bodies))
+    links = links.unionByName(_similar(_across_groups(sets, groups), sets))
 
     parts = connected_components(links, "a", "b")
-    named = sets.select("n", "a", "b", "id", "node").join(parts, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    named = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     named = stored(named.join(lowest, "component").select("n", "a", "b", "component", "component_id"), "components")
-    return signed.select("id", "text_key", "n", "a", "b").join(named, ["n", "a", "b"], "left").select(
+    return facts.join(named, ["n", "a", "b"], "left").select(
         F.col("id").alias(id_column), F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"), "component", "text_key",
     )
