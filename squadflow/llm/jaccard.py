@@ -27,6 +27,7 @@ THRESHOLD = 80  # percent
 PROBE = 10  # percent of a set's shingles; so many of those shared with a similar set are looked at first
 ORDERS = 4  # orders of the shingles in which sets meet under their smallest one
 UNION_SHINGLES = 1 << 17  # larger groups stand in the matrix in several parts
+PASSES = 3
 SIGNATURE = StructType().add("n", LongType()).add("a", LongType()).add("b", LongType()).add("tokens", ArrayType(LongType()))
 
 
@@ -68,10 +69,18 @@ def _shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def _held_twice(sets: DataFrame) -> DataFrame:
-    """(node, n, token, holders) of the tokens that several of the sets hold."""
-    rows = sets.select("node", "n", F.explode("tokens").alias("token"))
-    holders = rows.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    return rows.join(holders, "token")
+    """(token, node, holders) of the tokens that several of the sets hold.
+
+    Each pass counts its share of all tokens, so that only that share is shuffled at a time.
+    """
+    found = None
+    for turn in range(PASSES):
+        tokens = F.filter("tokens", lambda token: F.pmod(token, F.lit(PASSES)) == turn)
+        rows = sets.select("node", F.explode(tokens).alias("token"))
+        holders = rows.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+        part = stored(rows.join(holders, "token"), "shared-shingles")
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -103,13 +112,18 @@ def _across_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
     grouped = stored(grouped.join(sizes, "group").withColumn("part", part), "grouped-sets")
 
     # Rare tokens come first, so a similar set holds one of these.  Sets of smaller groups ask for larger ones.
+    # Where two sets first meet, they share no more than what each still has from there on.
     first = F.slice("tokens", 1, (F.col("shared") - _least_shared(F.col("n")) + 1).cast("int"))
-    rank = F.struct("members", "group")
-    tokens = grouped.select("node", rank.alias("rank"), "group", "part", F.explode(first).alias("token"))
+    rank = F.struct("members", "group").alias("rank")
+    tokens = grouped.select("node", "n", "shared", rank, "group", "part", F.posexplode(first).alias("at", "token"))
+    tokens = tokens.withColumn("left", F.col("shared") - F.col("at")).drop("shared", "at")
     several = tokens.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     tokens = stored(tokens.join(several.select("token"), "token"), "group-tokens")
-    matrix = tokens.select("token", F.col("rank").alias("other"), F.col("part").alias("other_part")).distinct()
-    asked = tokens.join(matrix, "token").where(F.col("rank") < F.col("other")).select(
+    matrix = tokens.groupBy("token", F.col("rank").alias("other"), F.col("part").alias("other_part")).agg(
+        F.min("n").alias("least"), F.max("left").alias("other_left")
+    )
+    able = _enough(F.least("left", "other_left"), F.col("n"), F.greatest("least", _least_shared(F.col("n"))))
+    asked = tokens.join(matrix, "token").where((F.col("rank") < F.col("other")) & able).select(
         "node", F.col("other.group").alias("group"), F.col("other_part").alias("part")
     ).distinct()
 
@@ -147,19 +161,22 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     nodes = signed.where("n > 0").groupBy("n", "a", "b").agg(
         F.min("id").alias("id"), F.min("text_key").alias("text_key"), F.first("tokens").alias("tokens")
     )
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    first, first_at = stored_at(nodes.withColumn("node", F.monotonically_increasing_id()), "first-shingles")
     discard(spark, signed_at)
+    nodes = stored(first.drop("tokens"), "shingle-sets")
 
     # Sets with enough shingles that others hold too: first by some of their shingles, then by all.
-    probed = _held_twice(nodes).groupBy("node").agg(F.first("n").alias("n"), F.count("*").alias("seen"))
-    probed = probed.where(F.col("seen") >= F.ceil(PROBE * _least_shared(F.col("n")) / 100)).select("node")
-    probed = stored(probed.join(nodes.select("node", "n", "text_key"), "node"), "probed-sets")
+    seen = _held_twice(first).groupBy("node").agg(F.count("*").alias("seen"))
+    discard(spark, first_at)
+    enough = F.col("seen") >= F.ceil(PROBE * _least_shared(F.col("n")) / 100)
+    probed = stored(nodes.join(seen, "node").where(enough).select("node", "n", "text_key"), "probed-sets")
     texts = docs.select(text_key(F.col(text)).alias("text_key"), body.alias("body")).join(probed, "text_key").dropDuplicates(["node"])
-    whole = stored(texts.select("node", "n", _shingles("body").alias("tokens")), "whole-sets")
-    sets = _held_twice(whole).groupBy("node").agg(
-        F.first("n").alias("n"), F.count("*").alias("shared"), F.sum("holders").alias("held"),
-        F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("tokens"),
-    ).where(F.col("shared") >= _least_shared(F.col("n")))
+    whole = stored(texts.select("node", _shingles("body").alias("tokens")), "whole-sets")
+    rows = _held_twice(whole)
+    shared = rows.groupBy("node").agg(F.count("*").alias("shared"), F.sum("holders").alias("held"))
+    shared = shared.join(probed.select("node", "n"), "node").where(F.col("shared") >= _least_shared(F.col("n")))
+    tokens = F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("tokens")
+    sets = rows.join(shared.select("node"), "node").groupBy("node").agg(tokens).join(shared, "node")
     typical = (F.col("held") / F.col("n")).alias("typical")
     sets = stored(sets.select("node", "n", "shared", typical, F.col("tokens.token").alias("tokens")), "shared-sets")
 
