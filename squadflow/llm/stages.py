@@ -20,6 +20,7 @@ LEAST_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; those without letters go too.
 
+    So do those whose language is found with a score below ``LEAST_LANGUAGE_SCORE``.
     Without labelled documents no language is known, and all documents with letters stay.
     """
     model = learn_languages(docs)
