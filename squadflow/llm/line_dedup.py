@@ -14,11 +14,11 @@ from squadflow.session import stored
 
 EDITS = 0.1  # characters to edit, as a share of the longer line's
 GRAM = 5  # characters
-SKETCH = 64  # n-grams that stand for a line with more of them
-PICKS = 24  # n-grams picked from each line, each by an order of its own
-AGREE = 6  # picks that two lines must share before their texts are compared
+PICKS = 24  # n-grams picked from each line
+AGREE = 5  # picks that two lines must share before their texts are compared
 PICK_BITS, PER_LONG = 10, 6
-KEY = (0, 1, 5)  # the picks in a block key; shifted in a circle, no two keys share more than one
+KEYS = ((0, 5, 13), (0, 6, 15), (0, 7, 11))  # the picks in a block key, each shifted in a circle by every number of picks
+KEYS_AT_ONCE = 12  # block keys of a line that are on disk at the same time
 
 _BREAKS = GAPS.replace("\n", "")
 _FOLDED = string.ascii_uppercase + string.digits + _BREAKS
@@ -30,35 +30,40 @@ def _lines(text: Column) -> Column:
     return F.transform(F.split(F.translate(text, _FOLDED, _INTO), "\n"), lambda line: F.array_remove(F.split(line, " "), ""))
 
 
-def fingerprint(line: Column) -> Column:
-    """A min-hash of the line's character n-grams: 24 picks of 10 bits each, six to a long.
+def with_fingerprint(lines: DataFrame) -> DataFrame:
+    """Add ``fingerprint``, a min-hash of the character n-grams of ``line``: 24 picks of 10 bits each, six to a long.
 
-    Two lines share each pick with a chance that is the Jaccard similarity of their n-grams.
+    The hashes of the n-grams lie on a circle with 24 marks, and each mark picks the first hash after it.
+    Two lines share each pick with a chance near the Jaccard similarity of their n-grams.
     """
 
     def hashes(units: Column) -> Column:
+        # Two bytes for each character, so that n-grams are cut without a search for their start.
         starts = F.sequence(F.lit(1), F.greatest(F.octet_length(units) - 2 * GRAM + 1, F.lit(1)), F.lit(2))
-        grams = F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * GRAM))))
-        return F.slice(F.sort_array(F.array_distinct(grams)), 1, SKETCH)
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * GRAM))))
 
-    def picks(grams: Column) -> Column:
-        first = lambda order: F.array_min(F.transform(grams, lambda gram: F.xxhash64(gram, F.lit(order))))
-        parts = [F.shiftleft(first(i).bitwiseAND((1 << PICK_BITS) - 1), i % PER_LONG * PICK_BITS) for i in range(PICKS)]
-        return F.array(*[reduce(Column.bitwiseOR, parts[i : i + PER_LONG]) for i in range(0, PICKS, PER_LONG)])
-
-    # Two bytes for each character, so that n-grams are cut without a search for their start.
+    marks = [(i << 64) // PICKS - (1 << 63) for i in range(PICKS)]
     # One-element arrays bind what is used more than once.
-    units = F.array(F.encode(line, "UTF-16BE"))
-    return F.transform(F.transform(units, hashes), picks)[0]
+    grams = F.transform(F.array(F.encode("line", "UTF-16BE")), hashes)[0]
+    lines = lines.withColumn("_grams", F.sort_array(F.array_distinct(grams)))
+    lines = lines.withColumn("_marked", F.sort_array(F.concat("_grams", F.array(*[F.lit(mark) for mark in marks]))))
+
+    def pick(i: int) -> Column:
+        below = F.array_position("_marked", F.lit(marks[i])) - 1 - i  # hashes before the mark
+        return F.get("_grams", (below % F.size("_grams")).cast("int")).bitwiseAND((1 << PICK_BITS) - 1)
 
+    parts = [F.shiftleft(pick(i), i % PER_LONG * PICK_BITS) for i in range(PICKS)]
+    longs = [reduce(Column.bitwiseOR, parts[i : i + PER_LONG]) for i in range(0, PICKS, PER_LONG)]
+    return lines.withColumn("fingerprint", F.array(*longs)).drop("_grams", "_marked")
 
-def _block_keys(fingerprint: Column) -> Column:
-    """Keys of three picks each; near-equal lines share one of them almost always."""
+
+def _block_keys(fingerprint: Column, number: int) -> Column:
+    """One part of a line's block keys, of three picks each; near-equal lines share one of all keys almost always."""
     pick = lambda i: F.shiftrightunsigned(fingerprint[i // PER_LONG], i % PER_LONG * PICK_BITS).bitwiseAND((1 << PICK_BITS) - 1)
     keys = []
-    for i in range(PICKS):
-        parts = [F.shiftleft(pick((i + step) % PICKS), at * PICK_BITS) for at, step in enumerate(KEY)]
-        keys.append(reduce(Column.bitwiseOR, parts, F.lit(i << (len(KEY) * PICK_BITS))))
+    for n in range(number * KEYS_AT_ONCE, (number + 1) * KEYS_AT_ONCE):
+        parts = [F.shiftleft(pick((n + step) % PICKS), at * PICK_BITS) for at, step in enumerate(KEYS[n // PICKS])]
+        keys.append(reduce(Column.bitwiseOR, parts, F.lit(n << (3 * PICK_BITS))))
     return F.array(*keys)
 
 
@@ -75,6 +80,29 @@ def _near(a: str, b: str) -> Column:
     return (F.abs(one - other) <= F.greatest(one, other) * EDITS) & (apart <= PICKS - AGREE)
 
 
+def _candidates(marks: DataFrame, distinct: DataFrame, whole_blocks: bool) -> DataFrame:
+    """Pairs (a, b) of line keys in different groups that share a block key and may be near-equal.
+
+    ``marks`` holds each line's key, length, fingerprint and group.  A line meets the line that names the first group in its
+    block, or with ``whole_blocks`` all lines of other groups there.  Block keys are worked through in parts, one after another.
+    """
+    sides = {side: marks.select(*[F.col(c).alias(f"{side}{c}") for c in ("key", "length", "fingerprint")]) for side in ("one_", "other_")}
+    found = []
+    for number in range(len(KEYS) * PICKS // KEYS_AT_ONCE):
+        met = marks.select("key", "group", F.explode(_block_keys(F.col("fingerprint"), number)).alias("block"))
+        block = Window.partitionBy("block")
+        met = met.withColumn("low", F.min("group").over(block)).withColumn("high", F.max("group").over(block)).where("low < high")
+        if whole_blocks:
+            met = stored(met.select("block", "key", "group"), "line-blocks")
+            other = met.select("block", F.col("key").alias("other_key"), F.col("group").alias("other_group"))
+            pairs = met.join(other, "block").where("group < other_group").select(F.col("key").alias("one_key"), "other_key")
+        else:
+            pairs = met.where("group > low").select(F.col("low").alias("one_key"), F.col("key").alias("other_key"))
+        near = pairs.distinct().join(sides["one_"], "one_key").join(sides["other_"], "other_key").where(_near("one_", "other_"))
+        found.append(stored(near.select(F.col("one_key").alias("a"), F.col("other_key").alias("b")), "line-pairs"))
+    return _verified(reduce(DataFrame.unionByName, found), distinct)
+
+
 def _verified(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
     """The pairs (a, b) of line keys whose lines need few edits to become equal."""
     left, right = (distinct.select(F.col("key").alias(k), F.col("line").alias(name)) for k, name in (("a", "one"), ("b", "other")))
@@ -88,9 +116,8 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", id_column: str = "doc
 
     Lines are compared as their words, without case, punctuation and the values of digits.
     Two lines are linked when at most a tenth of their characters must be edited.  Such lines are found
-    by their fingerprints (see ``fingerprint``), which find nearly all lines with one typo, about 98% of
-    those with a twentieth of their characters edited, and about three quarters of those with a full tenth.  Of all lines that links
-    connect, the first by document id and position stays.  Adds ``n_lines`` and ``n_removed``; the lines left keep their form and order.
+    by their fingerprints (see ``with_fingerprint``), which find nearly all lines with up to a twentieth of their
+    characters edited, and about 95% of those with a full tenth.  Of all lines that links connect, the first by document id and position stays.  Adds ``n_lines`` and ``n_removed``; the lines left keep their form and order.
 
     Lines without words always stay.  Null texts stay null, with no lines.  Null ids come last.
     Rows that repeat a document, id and all, are treated alike.  Columns of ``docs`` that have the names of
@@ -105,27 +132,17 @@ def deduplicate_lines(docs: DataFrame, text: str = "text", id_column: str = "doc
     lines = stored(lines, "lines")
     words = docs.select(F.explode(_lines(F.col(text))).alias("words")).where(F.size("words") > 0)
     worded = words.select(F.xxhash64("words").alias("key"), F.array_join("words", " ").alias("line"))
-    distinct = worded.groupBy("key").agg(F.first("line").alias("line"))
-    distinct = distinct.withColumn("length", F.length("line")).withColumn("fingerprint", fingerprint(F.col("line")))
-    distinct = stored(distinct, "distinct-lines")
+    distinct = worded.groupBy("key").agg(F.first("line").alias("line")).withColumn("length", F.length("line"))
+    distinct = stored(with_fingerprint(distinct), "distinct-lines")
 
     # Lines that share a block key meet its first line, which links large groups through one line.
-    met = distinct.select("key", "length", "fingerprint", F.explode(_block_keys(F.col("fingerprint"))).alias("block"))
-    block = Window.partitionBy("block")
-    first = F.min(F.struct("key", "length", "fingerprint")).over(block)
-    met = met.withColumn("first", first).withColumn("lines", F.count("*").over(block))
-    met = stored(met.where("lines > 1").drop("lines"), "line-blocks")
-    to_first = met.where((F.col("key") != F.col("first.key")) & _near("", "first."))
-    links = _verified(to_first.select(F.col("first.key").alias("a"), F.col("key").alias("b")), distinct)
+    marks = distinct.select("key", "length", "fingerprint")
+    links = _candidates(marks.withColumn("group", F.col("key")), distinct, whole_blocks=False)
 
     # What is still apart meets in full, group against group.
     groups = connected_components(links, "a", "b").select(F.col("node").alias("key"), F.col("component").alias("group"))
-    met = met.drop("first").join(groups, "key", "left").withColumn("group", F.coalesce("group", "key"))
-    several = met.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    met = stored(met.join(several.select("block"), "block"), "line-blocks")
-    other = met.select("block", *[F.col(c).alias(f"other_{c}") for c in ("key", "length", "fingerprint", "group")])
-    apart = met.join(other, "block").where((F.col("group") < F.col("other_group")) & _near("", "other_"))
-    links = links.unionByName(_verified(apart.select(F.col("key").alias("a"), F.col("other_key").alias("b")), distinct))
+    marks = stored(marks.join(groups, "key", "left").withColumn("group", F.coalesce("group", "key")), "line-marks")
+    links = links.unionByName(_candidates(marks, distinct, whole_blocks=True))
 
     groups = connected_components(links, "a", "b").select(F.col("node").alias("key"), F.col("component").alias("group"))
     grouped = lines.join(groups, "key", "left").select("document", "at", F.coalesce("group", "key").alias("group"))

@@ -201,6 +201,24 @@ def test_short_lines_with_typos_are_found(spark):
     assert found[1] == 0 and found[2] >= 250
 
 
+def test_edited_lines_are_found_as_by_comparing_all_pairs(spark):
+    # Invented lines, and copies of them with up to a tenth or more of their characters changed.
+    pick = random.Random(8)
+    lines = [text(5000 + i, 5 + i % 26) for i in range(300)]
+    edited = []
+    for i, line in enumerate(lines):
+        chars = list(line)
+        for at in pick.sample(range(len(chars)), len(chars) * (8 + i % 5) // 100):
+            chars[at] = "q" if chars[at] != " " else " "
+        edited.append("".join(chars))
+    table = spark.createDataFrame(list(enumerate(lines + edited)), "doc_id int, text string")
+    pairs = table.alias("a").join(table.alias("b"), F.expr("a.doc_id < b.doc_id"))
+    near = pairs.where("levenshtein(a.text, b.text) <= floor(0.1 * greatest(length(a.text), length(b.text)))")
+    expected = {r.doc_id for r in near.select("b.doc_id").collect()}
+    found = {r.doc_id for r in deduplicate_lines(table).where("n_removed = 1").collect()}
+    assert 150 < len(expected) and found <= expected and len(found) >= 0.9 * len(expected)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("org", "/fr", "block"), ("org", "/fr", "allow")],
