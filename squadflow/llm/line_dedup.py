@@ -40,21 +40,24 @@ def with_fingerprint(lines: DataFrame) -> DataFrame:
     def hashes(units: Column) -> Column:
         # Two bytes for each character, so that n-grams are cut without a search for their start.
         starts = F.sequence(F.lit(1), F.greatest(F.octet_length(units) - 2 * GRAM + 1, F.lit(1)), F.lit(2))
-        return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * GRAM))))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(units, at, F.lit(2 * GRAM))).bitwiseOR(1))
 
-    marks = [(i << 64) // PICKS - (1 << 63) for i in range(PICKS)]
+    # Hashes are odd and marks even, which tells them apart once they are sorted together.
+    marks = [((i << 64) // PICKS - (1 << 63)) & -2 for i in range(PICKS)]
     # One-element arrays bind what is used more than once.
     grams = F.transform(F.array(F.encode("line", "UTF-16BE")), hashes)[0]
     lines = lines.withColumn("_grams", F.sort_array(F.array_distinct(grams)))
-    lines = lines.withColumn("_marked", F.sort_array(F.concat("_grams", F.array(*[F.lit(mark) for mark in marks]))))
+    marked = F.sort_array(F.concat("_grams", F.array(*[F.lit(mark) for mark in marks])))
+    places = F.transform(marked, lambda value, i: F.when(value.bitwiseAND(1) == 0, i).otherwise(-1))
+    lines = lines.withColumn("_places", F.array_remove(places, -1))
 
     def pick(i: int) -> Column:
-        below = F.array_position("_marked", F.lit(marks[i])) - 1 - i  # hashes before the mark
-        return F.get("_grams", (below % F.size("_grams")).cast("int")).bitwiseAND((1 << PICK_BITS) - 1)
+        before = F.col("_places")[i] - i  # hashes before the mark
+        return F.shiftright(F.get("_grams", before % F.size("_grams")), 1).bitwiseAND((1 << PICK_BITS) - 1)
 
     parts = [F.shiftleft(pick(i), i % PER_LONG * PICK_BITS) for i in range(PICKS)]
     longs = [reduce(Column.bitwiseOR, parts[i : i + PER_LONG]) for i in range(0, PICKS, PER_LONG)]
-    return lines.withColumn("fingerprint", F.array(*longs)).drop("_grams", "_marked")
+    return lines.withColumn("fingerprint", F.array(*longs)).drop("_grams", "_places")
 
 
 def _block_keys(fingerprint: Column, number: int) -> Column:
