@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from squadflow.llm.decontamination import GAPS, text_key
 from squadflow.operators.graph import connected_components
-from squadflow.session import stored
+from squadflow.session import discard, stored, stored_at
 
 EDITS = 0.1  # characters to edit, as a share of the longer line's
 GRAM = 5  # characters
@@ -90,20 +90,27 @@ def _candidates(marks: DataFrame, distinct: DataFrame, whole_blocks: bool) -> Da
     block, or with ``whole_blocks`` all lines of other groups there.  Block keys are worked through in parts, one after another.
     """
     sides = {side: marks.select(*[F.col(c).alias(f"{side}{c}") for c in ("key", "length", "fingerprint")]) for side in ("one_", "other_")}
-    found = []
+    found, paths = [], []
     for number in range(len(KEYS) * PICKS // KEYS_AT_ONCE):
         met = marks.select("key", "group", F.explode(_block_keys(F.col("fingerprint"), number)).alias("block"))
         block = Window.partitionBy("block")
         met = met.withColumn("low", F.min("group").over(block)).withColumn("high", F.max("group").over(block)).where("low < high")
         if whole_blocks:
-            met = stored(met.select("block", "key", "group"), "line-blocks")
+            met, blocks = stored_at(met.select("block", "key", "group"), "line-blocks")
             other = met.select("block", F.col("key").alias("other_key"), F.col("group").alias("other_group"))
             pairs = met.join(other, "block").where("group < other_group").select(F.col("key").alias("one_key"), "other_key")
         else:
             pairs = met.where("group > low").select(F.col("low").alias("one_key"), F.col("key").alias("other_key"))
         near = pairs.distinct().join(sides["one_"], "one_key").join(sides["other_"], "other_key").where(_near("one_", "other_"))
-        found.append(stored(near.select(F.col("one_key").alias("a"), F.col("other_key").alias("b")), "line-pairs"))
-    return _verified(reduce(DataFrame.unionByName, found), distinct)
+        part, path = stored_at(near.select(F.col("one_key").alias("a"), F.col("other_key").alias("b")), "line-pairs")
+        found.append(part)
+        paths.append(path)
+        if whole_blocks:
+            discard(marks.sparkSession, blocks)
+    links = _verified(reduce(DataFrame.unionByName, found), distinct)
+    for path in paths:
+        discard(marks.sparkSession, path)
+    return links
 
 
 def _verified(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
