@@ -96,12 +96,17 @@ def _candidates(marks: DataFrame, distinct: DataFrame, whole_blocks: bool) -> Da
         block = Window.partitionBy("block")
         met = met.withColumn("low", F.min("group").over(block)).withColumn("high", F.max("group").over(block)).where("low < high")
         if whole_blocks:
-            met, blocks = stored_at(met.select("block", "key", "group"), "line-blocks")
-            other = met.select("block", F.col("key").alias("other_key"), F.col("group").alias("other_group"))
-            pairs = met.join(other, "block").where("group < other_group").select(F.col("key").alias("one_key"), "other_key")
+            # Fingerprints go along, so that pairs are judged inside the join and only near ones are shuffled.
+            met = met.select("block", "group", F.col("key").alias("one_key")).join(sides["one_"], "one_key")
+            met, blocks = stored_at(met, "line-blocks")
+            other = met.select("block", F.col("group").alias("other_group"), *[
+                F.col(f"one_{c}").alias(f"other_{c}") for c in ("key", "length", "fingerprint")
+            ])
+            near = met.join(other, "block").where((F.col("group") < F.col("other_group")) & _near("one_", "other_"))
+            near = near.select("one_key", "other_key").distinct()
         else:
-            pairs = met.where("group > low").select(F.col("low").alias("one_key"), F.col("key").alias("other_key"))
-        near = pairs.distinct().join(sides["one_"], "one_key").join(sides["other_"], "other_key").where(_near("one_", "other_"))
+            pairs = met.where("group > low").select(F.col("low").alias("one_key"), F.col("key").alias("other_key")).distinct()
+            near = pairs.join(sides["one_"], "one_key").join(sides["other_"], "other_key").where(_near("one_", "other_"))
         part, path = stored_at(near.select(F.col("one_key").alias("a"), F.col("other_key").alias("b")), "line-pairs")
         found.append(part)
         paths.append(path)
