@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from squadflow.streaming import club_moves
 from squadflow.streaming.club_moves import announce_club_moves
 
 
@@ -32,3 +33,29 @@ def test_moves_are_announced_once_over_a_restart(spark, tmp_path):
     )
     assert second == [*first, (2, "Bo", "Reds", "Greens", at(2, 9), date(2024, 7, 2))]
     assert run() == second
+
+
+def test_players_are_not_handled_one_by_one(spark):
+    changes = spark.createDataFrame([], "id long, name string, club string, updated_at timestamp, delta_date date")
+    state = spark.createDataFrame([], club_moves.STATE)
+    plan = club_moves.applied_changes(changes, state, spark.createDataFrame([], "id long, base_club string"))
+    assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_repeated_batch_replaces_its_moves(spark, tmp_path):
+    schema = "id long, name string, club string, updated_at timestamp, delta_date date"
+    base = spark.createDataFrame([(1, "Reds")], "id long, club string")
+    folder, checkpoint = str(tmp_path / "files"), tmp_path / "checkpoint"
+    for day, club in ((1, "Blues"), (2, "Greens")):
+        row = (1, "Ann", club, datetime(2024, 7, day, 8), date(2024, 7, day))
+        spark.createDataFrame([row], schema).write.mode("append").parquet(folder)
+        run = lambda: announce_club_moves(base, spark.readStream.schema(schema).parquet(folder), str(checkpoint), str(tmp_path / "moves"))
+        found = run()
+    expected = [("Reds", "Blues"), ("Blues", "Greens")]
+    assert sorted((r.moved_at, r.from_club, r.to_club) for r in found.collect()) == [
+        (datetime(2024, 7, d + 1, 8), *clubs) for d, clubs in enumerate(expected)
+    ]
+    # The query died before it could note that the last batch was done.
+    for name in ("1", ".1.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    assert sorted((r.from_club, r.to_club) for r in run().collect()) == sorted(expected)
