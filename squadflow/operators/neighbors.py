@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from squadflow.session import stored
 
-CHUNK = 20_000
-QUERIES = 2_000
+CHUNK = 40_000  # points, and queries, in a task
 CENTRES = 64
+ROUNDING = 1e-5  # above the error of a single-precision product, as a share of the squares in it
 
 # The approximate search skips groups beyond this share of the distance that could still matter.
 APPROXIMATE_REACH = 0.5
@@ -39,34 +39,66 @@ def _groups(points: np.ndarray, centres: np.ndarray) -> tuple[list[np.ndarray],
     return rows, np.array([np.sqrt(squares[r, c].max()) if len(r) else 0.0 for c, r in enumerate(rows)])
 
 
+def _closest(who: np.ndarray, ids: np.ndarray, squares: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of rows (query, id, square), the k with the smallest squares of each query, ties to the smaller id."""
+    order = np.lexsort((ids, squares, who))
+    who, ids, squares = who[order], ids[order], squares[order]
+    first = np.flatnonzero(np.r_[True, who[1:] != who[:-1]][: len(who)])
+    place = np.arange(len(who)) - np.repeat(first, np.diff(np.r_[first, len(who)]))
+    return who[place < k], ids[place < k], squares[place < k]
+
+
 def search(
     ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, reach: float = 1.0
 ) -> pd.DataFrame:
-    """(id, neighbour, square) of the k points nearest to each query, other ids only, ties to the smaller id."""
+    """(id, neighbour, square) of the k points nearest to each query, other ids only, ties to the smaller id.
+
+    One matrix product in single precision tells which points can be among a query's k nearest so far.  Only
+    their distances are then computed in full.
+    """
     centres = points[np.linspace(0, len(points) - 1, min(CENTRES, len(points)), dtype=int)]
     members, radii = _groups(points, centres)
     askers, asker_radii = _groups(queries, centres)
     between = np.sqrt(_squares(centres, centres))
+    # The product of a query's row and a point's row is half their squared distance, less half the query's square.
+    middle = points.mean(axis=0)
+    near, far = points - middle, queries - middle
+    halves, own = (near * near).sum(1) / 2, (far * far).sum(1) / 2
+    rough = np.hstack((-near, halves[:, None])).astype(np.float32)
+    asked = np.hstack((far, np.ones((len(far), 1)))).astype(np.float32)
+    slack = ROUNDING * (own + halves.max())
+    grouped = [(rough[m], ids[m], points[m]) for m in members]
     found = []
     for g, rows in enumerate(askers):
         if not len(rows):
             continue
-        best = np.full((len(rows), k), np.inf)
-        who = np.full((len(rows), k), np.iinfo(np.int64).max)
+        who, others, squares = np.zeros(0, dtype=np.int64), ids[:0], np.zeros(0)
+        mine, margin, base = asked[rows], slack[rows], slack[rows] - own[rows]
+        last = np.full(len(rows), np.inf)  # the square of each query's k-th neighbour so far
         least = np.maximum(between[g] - radii - asker_radii[g] - 1e-6, 0)
         for c in np.lexsort((between[g], least)):
             if not len(members[c]):
                 continue
-            if least[c] > reach * np.sqrt(best[:, -1].max()):
+            if least[c] > reach * np.sqrt(last.max()):
                 break
-            squares = _squares(queries[rows], points[members[c]])
-            others = np.broadcast_to(ids[members[c]], squares.shape)
-            squares = np.where(others == query_ids[rows][:, None], np.inf, squares)
-            best, who = np.hstack((best, squares)), np.hstack((who, others))
-            order = np.lexsort((who, best), axis=1)[:, :k]
-            best, who = np.take_along_axis(best, order, 1), np.take_along_axis(who, order, 1)
-        at, rank = np.nonzero(np.isfinite(best))
-        found.append(pd.DataFrame({"id": query_ids[rows][at], "neighbour": who[at, rank], "square": best[at, rank]}))
+            table, names, places = grouped[c]
+            product = mine @ table.T
+            limit = last / 2 + base
+            if len(names) > k + 1 and np.isinf(last).any():
+                # One of k + 1 points may be the query itself.
+                limit = np.minimum(limit, np.partition(product, k, axis=1)[:, k] + 2 * margin)
+            at, point = np.divmod(np.flatnonzero(product <= limit.astype(np.float32)[:, None]), len(names))
+            other = names[point] != query_ids[rows[at]]
+            at, point = at[other], point[other]
+            if not len(at):
+                continue
+            apart = queries[rows[at]] - places[point]
+            who, others, squares = _closest(
+                np.concatenate((who, at)), np.concatenate((others, names[point])), np.concatenate((squares, (apart * apart).sum(1))), k
+            )
+            full = np.flatnonzero(np.bincount(who, minlength=len(rows)) == k)
+            last[full] = squares[np.searchsorted(who, full, side="right") - 1]
+        found.append(pd.DataFrame({"id": query_ids[rows[who]], "neighbour": others, "square": squares}))
     return pd.concat(found)
 
 
@@ -81,11 +113,10 @@ def knn_exact(
     vectors = points.select(F.col(id_col).alias("id"), F.array(*[F.col(f).cast("double") for f in features]).alias("v"))
     vectors = stored(vectors, "neighbours")
     n = vectors.count()
-    chunks, blocks = n // CHUNK + 1, n // QUERIES + 1
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    part = lambda parts: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-    pool = vectors.withColumn("chunk", part(chunks)).withColumn("block", every(blocks))
-    asked = vectors.withColumn("block", part(blocks)).withColumn("chunk", every(chunks))
+    parts = n // CHUNK + 1
+    every, part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
+    pool = vectors.withColumn("chunk", part).withColumn("block", every)
+    asked = vectors.withColumn("block", part).withColumn("chunk", every)
 
     def answer(rows: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or questions.empty:
