@@ -32,3 +32,10 @@ def test_few_distances_are_computed_in_full(monkeypatch):
     points[50:60] = points[49]
     found, compared = searched(monkeypatch, points, 1.0)
     assert found == nearest(points) and compared < 0.1 * len(points) ** 2
+
+
+def test_approximate_search_finds_nearly_all(monkeypatch):
+    points = np.random.default_rng(4).integers(1, 100, (2000, 8)).astype(float)
+    found, compared = searched(monkeypatch, points, neighbors.APPROXIMATE_REACH)
+    hits = sum(len(set(found[i]) & set(expected)) for i, expected in nearest(points).items())
+    assert hits >= 0.9 * 5 * len(points) and compared < 0.1 * len(points) ** 2
