@@ -8,6 +8,8 @@ takes, so a club of any size gives a small problem.
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,21 +41,42 @@ def cheapest_choices(ratings: np.ndarray, wages: np.ndarray, quota: int) -> tupl
     return cost[quota], taken
 
 
+def worth_taking(ratings: np.ndarray, wages: np.ndarray, quota: int) -> np.ndarray:
+    """The players of a slot without those whom ``quota`` others match or beat in both rating and wage.
+
+    A line-up with such a player leaves out one of the others, who can take the place at no loss.
+    """
+    kept, lowest = [], []  # the lowest wages so far, negative, as a heap
+    for i in np.lexsort((wages, -ratings)).tolist():
+        if len(lowest) < quota:
+            heapq.heappush(lowest, -wages[i])
+        elif wages[i] < -lowest[0]:
+            heapq.heapreplace(lowest, -wages[i])
+        else:
+            continue
+        kept.append(i)
+    return np.array(kept)
+
+
 def best_lineup(players: pd.DataFrame, budget: float) -> tuple[int, int, list[int]] | None:
     """(sum of ratings, wages, ids) of the strongest affordable line-up, the cheapest of equals; None if there is none.
 
-    ``players`` has the columns id, slot, quota, overall and wage.  Ratings must not be negative.
+    ``players`` has the columns id, slot, quota, overall and wage, and enough players for every slot.  Ratings must not be negative.
     """
     cost, steps = np.zeros(1, dtype=np.int64), []
-    for _, slot in players.groupby("slot"):
-        quota = int(slot["quota"].iloc[0])
-        if len(slot) < quota:
-            return None
-        ids, ratings, wages = (slot[c].to_numpy() for c in ("id", "overall", "wage"))
+    slots, names = pd.factorize(players["slot"])
+    quotas, every_id, every_rating, every_wage = (players[c].to_numpy() for c in ("quota", "id", "overall", "wage"))
+    for slot in range(len(names)):
+        at = np.flatnonzero(slots == slot)
+        quota = int(quotas[at[0]])
+        at = at[worth_taking(every_rating[at], every_wage[at], quota)]
+        ids, ratings, wages = every_id[at], every_rating[at], every_wage[at]
         own, taken = cheapest_choices(ratings, wages, quota)
         total = np.full(len(cost) + len(own) - 1, NEVER)
         share = np.zeros(len(total), dtype=np.int64)
-        for rating in np.flatnonzero(own < NEVER).tolist():
+        # A sum counts only if no higher one costs as little.
+        above = np.append(np.minimum.accumulate(own[::-1])[::-1][1:], NEVER)
+        for rating in np.flatnonzero(own < above).tolist():
             part = total[rating : rating + len(cost)]
             better = cost + own[rating] < part
             part[better] = (cost + own[rating])[better]
@@ -87,14 +110,16 @@ def lineups_within_budget(players: DataFrame, rules: DataFrame) -> DataFrame:
     fitting = players.join(broadcast_if_small(rules, RULES_BROADCAST_ROWS), "position")
     place = F.row_number().over(Window.partitionBy("club", "formation", "slot", "overall").orderBy("wage", "id"))
     cheapest = fitting.withColumn("_place", place).where(F.col("_place") <= F.col("quota"))
-    ready = cheapest.join(bills, "club").join(slots, "formation").select(
-        "club", "formation", "slots", "bill", "slot", "quota", "id", "overall", "wage"
+    # Only clubs that can fill every slot of a formation go on to the knapsack.
+    filled = cheapest.groupBy("club", "formation", "slot").agg(F.count("*").alias("able"), F.max("quota").alias("quota")).where("able >= quota")
+    complete = filled.groupBy("club", "formation").agg(F.count("*").alias("slots")).join(slots, ["formation", "slots"]).drop("slots")
+    ready = cheapest.join(complete, ["club", "formation"]).join(bills, "club").select(
+        "club", "formation", "bill", "slot", "quota", "id", "overall", "wage"
     )
 
     def choose(rows: pd.DataFrame) -> pd.DataFrame:
-        first, found = rows.iloc[0], None
-        if rows["slot"].nunique() == first["slots"]:
-            found = best_lineup(rows, first["bill"] // 2)
+        first = rows.iloc[0]
+        found = best_lineup(rows, first["bill"] // 2)
         kept = [(first["club"], int(first["bill"]), first["formation"], *found)] if found else []
         return pd.DataFrame(kept, columns=["club", "bill", "formation", "total_overall", "cost", "player_ids"])
 

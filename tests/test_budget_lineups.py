@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from itertools import combinations, product
 
-from squadflow.plans.budget_lineups import lineups_within_budget
+import numpy as np
+
+from squadflow.plans.budget_lineups import lineups_within_budget, worth_taking
 
 RULES = [("2-1", "A", "left", 2), ("2-1", "B", "left", 2), ("2-1", "C", "right", 1), ("1-1", "A", "one", 1), ("1-1", "C", "two", 1)]
 
@@ -48,3 +50,9 @@ def test_lineups_match_all_combinations(spark):
             assert (sum(p[3] for p in eleven), sum(p[4] for p in eleven)) == (r.total_overall, r.total_wage)
             slots = sorted(slot for p in eleven for f, position, slot, _ in RULES if (f, position) == (r.formation, p[2]))
             assert slots == sorted(s for s, q in {(s, q) for f, _, s, q in RULES if f == r.formation} for _ in range(q))
+
+
+def test_players_whom_enough_others_beat_are_left_out():
+    ratings, wages = np.array([80, 70, 75, 60, 80, 90]), np.array([5, 5, 9, 1, 5, 9])
+    assert sorted(worth_taking(ratings, wages, 1)) == [0, 3, 5]
+    assert sorted(worth_taking(ratings, wages, 2)) == [0, 3, 4, 5]
