@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from squadflow.functions.dates import utc_day
 from squadflow.functions.football import club_present
 from squadflow.functions.money import money_thousands
-from squadflow.operators.incremental import upsert_latest
 from squadflow.plans.roster import one_per_player
 from squadflow.sources import tables
 
@@ -129,6 +128,16 @@ def _steps(spark: SparkSession, state: str) -> list:
         return []
 
 
+def next_roster(roster: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest row of each player, the stored one if a change is as old; whole rows are shuffled once."""
+    rows = roster.withColumn("_stored", F.lit(True)).unionByName(
+        changes.where("id IS NOT NULL").withColumn("_stored", F.lit(False)), allowMissingColumns=True
+    )
+    kept = [c for c in rows.columns if c != "_stored"]
+    newest = F.max_by(F.struct(*kept), F.struct("updated_at", "_stored")).alias("row")
+    return rows.groupBy(F.col("id").alias("_id")).agg(newest).select("row.*")
+
+
 def apply_new_files(base: DataFrame, changes: DataFrame, state: str) -> DataFrame:
     """Apply the change files that ``state`` has not seen, and return the totals of all clubs that files touched.
 
@@ -155,9 +164,7 @@ def apply_new_files(base: DataFrame, changes: DataFrame, state: str) -> DataFram
         moves = club_changes(replacements(roster, new, "delta_date", amounts), "delta_date", amounts)
         running_totals(totals, moves, "delta_date", amounts).write.parquet(f"{folder}/touched")
         _summed(totals.unionByName(moves.drop("delta_date")), ["club"], amounts).write.parquet(f"{folder}/totals")
-        had = roster.select("id", F.col("updated_at").alias("_had"))
-        newer = new.join(had, "id", "left").where("_had IS NULL OR updated_at > _had").drop("_had")
-        upsert_latest(roster, newer, ["id"], "updated_at").write.parquet(f"{folder}/roster")
+        next_roster(roster if steps else base.withColumns(unseen), new).write.parquet(f"{folder}/roster")
         step = spark.createDataFrame([(len(steps), until, folder)], "step int, until date, folder string")
         step.coalesce(1).write.mode("append").parquet(f"{state}/steps")
         steps = _steps(spark, state)

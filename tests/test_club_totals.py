@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from squadflow.plans.club_totals import apply_new_files, club_value_timeline, stored_roster
+from squadflow.plans.club_totals import apply_new_files, club_value_timeline, next_roster, stored_roster
 from squadflow.plans.deltas import current_roster
 
 RAW = "id long, club string, value string, wage string"
@@ -57,6 +57,13 @@ def test_totals_after_each_file(spark, base, changes, tmp_path):
     assert rows(stored_roster(spark, state)) == rows(current_roster(base, changes))
 
 
+def test_whole_rows_are_shuffled_once(base, changes):
+    unseen = base.withColumns({"updated_at": F.lit(None).cast("timestamp"), "delta_date": F.lit(None).cast("date")})
+    found = next_roster(unseen, changes)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {r.id: r.club for r in found.collect()} == {1: "Blues", 2: "Reds", 3: "Null", 4: None, 5: "Reds"}
+
+
 def test_only_new_files_are_opened(spark, base, changes, tmp_path):
     changes.write.partitionBy("delta_date").parquet(str(tmp_path / "files"))
     files = spark.read.schema(changes.schema).parquet(str(tmp_path / "files"))
