@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from squadflow.operators import graph
 from squadflow.operators.neighbors import knn_exact
 from squadflow.operators.ranking import global_dense_rank, global_row_number
 from squadflow.operators.sketches import heavy_hitters
@@ -58,3 +59,17 @@ def test_exact_neighbours_with_duplicates_and_an_outlier(spark):
             assert got[(p[0], rank)][0] == qid
             assert math.isclose(got[(p[0], rank)][1], math.sqrt(d2))
     assert len(got) == 5 * len(points)
+
+
+def test_pagerank_rounds_do_not_broadcast_the_scores(spark, monkeypatch):
+    plans, stored_at = [], graph.stored_at
+
+    def watched(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored_at(df, label)
+
+    monkeypatch.setattr(graph, "stored_at", watched)
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "a")], "u string, v string")
+    scores = {r.node: r.score for r in graph.pagerank(edges, "u", "v", tol=0.1).collect()}
+    assert scores["a"] > scores["b"] > scores["c"]
+    assert plans and not any("Broadcast" in plan for plan in plans)
