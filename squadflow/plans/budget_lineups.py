@@ -55,7 +55,7 @@ def worth_taking(ratings: np.ndarray, wages: np.ndarray, quota: int) -> np.ndarr
         else:
             continue
         kept.append(i)
-    return np.array(kept)
+    return np.sort(kept)
 
 
 def best_lineup(players: pd.DataFrame, budget: float) -> tuple[int, int, list[int]] | None:
@@ -64,10 +64,11 @@ def best_lineup(players: pd.DataFrame, budget: float) -> tuple[int, int, list[in
     ``players`` has the columns id, slot, quota, overall and wage, and enough players for every slot.  Ratings must not be negative.
     """
     cost, steps = np.zeros(1, dtype=np.int64), []
-    slots, names = pd.factorize(players["slot"])
+    slots, names = pd.factorize(players["slot"], sort=True)
     quotas, every_id, every_rating, every_wage = (players[c].to_numpy() for c in ("quota", "id", "overall", "wage"))
     for slot in range(len(names)):
         at = np.flatnonzero(slots == slot)
+        at = at[np.lexsort((every_id[at], every_wage[at], every_rating[at]))]
         quota = int(quotas[at[0]])
         at = at[worth_taking(every_rating[at], every_wage[at], quota)]
         ids, ratings, wages = every_id[at], every_rating[at], every_wage[at]
