@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from squadflow.llm import line_dedup
 from squadflow.llm.decontamination import decontaminate
 from squadflow.llm.html_text import main_text
 from squadflow.llm.jaccard import near_duplicates, one_of_each_group
@@ -219,6 +220,15 @@ def test_edited_lines_are_found_as_by_comparing_all_pairs(spark):
     assert 150 < len(expected) and found <= expected and len(found) >= 0.9 * len(expected)
 
 
+def test_unrelated_lines_share_few_blocks(spark):
+    # Invented lines of the same 600 words; no two are near-equal.
+    pick, known = random.Random(12), words(70, 600)
+    lines = [" ".join(pick.choices(known, k=10 + i % 60)) for i in range(400)]
+    table = spark.createDataFrame(list(enumerate(lines)), "key long, line string").withColumn("length", F.length("line"))
+    blocks, _ = line_dedup._blocks(table)
+    assert blocks.count() < 5 * len(lines)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("org", "/fr", "block"), ("org", "/fr", "allow")],
