@@ -5,11 +5,15 @@ chunk for one block.  There, points and queries are grouped around the same samp
 dimensions.  By the triangle inequality, two groups are at least as far apart as their centres,
 less both radii, so a group of queries visits the groups of points from near to far and skips those
 that can't hold a nearer neighbour.  The chunks' answers are merged per query.
+
+The approximate search looks along the few directions in which points vary most, where neighbours are
+much nearer to each other than other points are.  It deals the points into cells around sampled centres.
+Each query searches its own cell first, and then only the cells that are near enough to hold nearer points.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -19,11 +23,17 @@ from pyspark.sql import functions as F
 from squadflow.session import stored
 
 CHUNK = 40_000  # points, and queries, in a task
+CELL = 20_000  # points in a cell of the approximate search, on average
+SAMPLE = 4_000  # points from which directions and cells are chosen
 CENTRES = 64
+TOGETHER = 512  # queries, of one group, that are compared at once
+STEP = 8_192  # points that they are compared with at once, about
 ROUNDING = 1e-5  # above the error of a single-precision product, as a share of the squares in it
 
-# The approximate search skips groups beyond this share of the distance that could still matter.
+# The approximate search skips groups beyond this share of the distance that could still matter, or beyond
+# the share within which so many of the sampled points' neighbours lie.
 APPROXIMATE_REACH = 0.5
+WITHIN_REACH = 0.9
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -49,17 +59,20 @@ def _closest(who: np.ndarray, ids: np.ndarray, squares: np.ndarray, k: int) -> t
 
 
 def search(
-    ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, reach: float = 1.0
+    ids: np.ndarray, points: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, reach: float = 1.0,
+    axes: np.ndarray | None = None, within: np.ndarray | None = None,
 ) -> pd.DataFrame:
     """(id, neighbour, square) of the k points nearest to each query, other ids only, ties to the smaller id.
 
     One matrix product in single precision tells which points can be among a query's k nearest so far.  Only
-    their distances are then computed in full.
+    their distances are then computed in full.  Groups are told apart along ``axes``, if given.  Of each query,
+    only points up to the square ``within`` are wanted.
     """
-    centres = points[np.linspace(0, len(points) - 1, min(CENTRES, len(points)), dtype=int)]
-    members, radii = _groups(points, centres)
-    askers, asker_radii = _groups(queries, centres)
-    between = np.sqrt(_squares(centres, centres))
+    placed, asked_at = (points, queries) if axes is None else (points @ axes, queries @ axes)
+    centres = placed[np.linspace(0, len(points) - 1, min(CENTRES, len(points)), dtype=int)]
+    members, radii = _groups(placed, centres)
+    askers, _ = _groups(asked_at, centres)
+    between, away = np.sqrt(_squares(centres, centres)), np.sqrt(_squares(asked_at, centres))
     # The product of a query's row and a point's row is half their squared distance, less half the query's square.
     middle = points.mean(axis=0)
     near, far = points - middle, queries - middle
@@ -67,34 +80,38 @@ def search(
     rough = np.hstack((-near, halves[:, None])).astype(np.float32)
     asked = np.hstack((far, np.ones((len(far), 1)))).astype(np.float32)
     slack = ROUNDING * (own + halves.max())
-    grouped = [(rough[m], ids[m], points[m]) for m in members]
-    found = []
-    for g, rows in enumerate(askers):
-        if not len(rows):
-            continue
+    sizes, found = np.array([len(m) for m in members]), []
+    for g, rows in ((g, group[at : at + TOGETHER]) for g, group in enumerate(askers) for at in range(0, len(group), TOGETHER)):
         who, others, squares = np.zeros(0, dtype=np.int64), ids[:0], np.zeros(0)
         mine, margin, base = asked[rows], slack[rows], slack[rows] - own[rows]
-        last = np.full(len(rows), np.inf)  # the square of each query's k-th neighbour so far
-        least = np.maximum(between[g] - radii - asker_radii[g] - 1e-6, 0)
-        for c in np.lexsort((between[g], least)):
-            if not len(members[c]):
+        # The square of each query's k-th neighbour so far.
+        last = np.full(len(rows), np.inf) if within is None else within[rows]
+        least = np.maximum(away[rows] - radii - 1e-6, 0)
+        order = np.lexsort((between[g], least.min(axis=0)))
+        order, some = order[sizes[order] > 0], TOGETHER
+        while len(order):
+            # Few points first, to know soon how near the others must be.
+            groups = max(1, np.searchsorted(np.cumsum(sizes[order]), some, side="right"))
+            now, order, some = order[:groups], order[groups:], min(4 * some, STEP)
+            wanted = least[:, now] <= reach * np.sqrt(last)[:, None]
+            close, now = np.flatnonzero(wanted.any(axis=1)), now[wanted.any(axis=0)]
+            if not len(close):
                 continue
-            if least[c] > reach * np.sqrt(last.max()):
-                break
-            table, names, places = grouped[c]
-            product = mine @ table.T
-            limit = last / 2 + base
-            if len(names) > k + 1 and np.isinf(last).any():
+            near_by = np.concatenate([members[c] for c in now])
+            product = mine[close] @ rough[near_by].T
+            limit = (last / 2 + base)[close]
+            if len(near_by) > k + 1 and np.isinf(limit).any():
                 # One of k + 1 points may be the query itself.
-                limit = np.minimum(limit, np.partition(product, k, axis=1)[:, k] + 2 * margin)
-            at, point = np.divmod(np.flatnonzero(product <= limit.astype(np.float32)[:, None]), len(names))
-            other = names[point] != query_ids[rows[at]]
+                limit = np.minimum(limit, np.partition(product, k, axis=1)[:, k] + 2 * margin[close])
+            at, point = np.divmod(np.flatnonzero(product <= limit.astype(np.float32)[:, None]), len(near_by))
+            at, point = close[at], near_by[point]
+            other = ids[point] != query_ids[rows[at]]
             at, point = at[other], point[other]
             if not len(at):
                 continue
-            apart = queries[rows[at]] - places[point]
+            apart = queries[rows[at]] - points[point]
             who, others, squares = _closest(
-                np.concatenate((who, at)), np.concatenate((others, names[point])), np.concatenate((squares, (apart * apart).sum(1))), k
+                np.concatenate((who, at)), np.concatenate((others, ids[point])), np.concatenate((squares, (apart * apart).sum(1))), k
             )
             full = np.flatnonzero(np.bincount(who, minlength=len(rows)) == k)
             last[full] = squares[np.searchsorted(who, full, side="right") - 1]
@@ -102,43 +119,111 @@ def search(
     return pd.concat(found)
 
 
-def knn_exact(
-    points: DataFrame, id_col: str, features: Sequence[str], k: int, out_id: str = "neighbour_id", reach: float = 1.0
-) -> DataFrame:
-    """The k nearest other points of every point (Euclidean), ties to the smaller id.
+def _vectors(points: DataFrame, id_col: str, features: Sequence[str]) -> DataFrame:
+    vectors = points.select(F.col(id_col).alias("id"), F.array(*[F.col(f).cast("double") for f in features]).alias("v"))
+    return stored(vectors, "neighbours")
 
-    Ids must be distinct.  Returns (id, neighbour_rank, neighbour, distance);
-    points with fewer than k others get them all.
+
+def _matrix(vectors: pd.Series) -> np.ndarray:
+    return np.array(vectors.tolist(), dtype=float)
+
+
+def _found(pool: DataFrame, asked: DataFrame, k: int, reach: float = 1.0, axes: np.ndarray | None = None) -> DataFrame:
+    """(id, neighbour, square) of the k points nearest to each query in each chunk of the cells it asks.
+
+    ``pool`` has cell, id and v; ``asked`` has them too, and may have ``within`` (see ``search``).
     """
-    vectors = points.select(F.col(id_col).alias("id"), F.array(*[F.col(f).cast("double") for f in features]).alias("v"))
-    vectors = stored(vectors, "neighbours")
-    n = vectors.count()
-    parts = n // CHUNK + 1
-    every, part = F.explode(F.sequence(F.lit(0), F.lit(parts - 1))), F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-    pool = vectors.withColumn("chunk", part).withColumn("block", every)
-    asked = vectors.withColumn("block", part).withColumn("chunk", every)
+    count = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias(name))
+    parts = F.broadcast(count(pool, "chunks").join(count(asked, "blocks"), "cell"))
+
+    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
+        rows = rows.join(parts, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int"))
+        rows = rows.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1))).drop("chunks", "blocks")
+        # New names tell apart the columns of points and queries, which may come from one table.
+        return rows.select(*[F.col(c).alias(c) for c in rows.columns])
 
     def answer(rows: pd.DataFrame, questions: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or questions.empty:
             return pd.DataFrame({"id": [], "neighbour": [], "square": []})
+        within = questions["within"].to_numpy() if "within" in questions else None
         return search(
-            rows["id"].to_numpy(), np.array(rows["v"].tolist()), questions["id"].to_numpy(),
-            np.array(questions["v"].tolist()), k, reach,
+            rows["id"].to_numpy(), _matrix(rows["v"]), questions["id"].to_numpy(), _matrix(questions["v"]), k, reach, axes, within
         )
 
-    kind = dict(points.dtypes)[id_col]
-    near = pool.groupBy("chunk", "block").cogroup(asked.groupBy("chunk", "block")).applyInPandas(
+    key, kind = ("cell", "chunk", "block"), dict(pool.dtypes)["id"]
+    return dealt(pool, "chunk", "block").groupBy(*key).cogroup(dealt(asked, "block", "chunk").groupBy(*key)).applyInPandas(
         answer, f"id {kind}, neighbour {kind}, square double"
     )
+
+
+def _ranked(near: DataFrame, id_col: str, k: int, out_id: str) -> DataFrame:
     nearest = Window.partitionBy("id").orderBy("square", "neighbour")
     return near.withColumn("neighbour_rank", F.row_number().over(nearest)).where(F.col("neighbour_rank") <= k).select(
         F.col("id").alias(id_col), "neighbour_rank", F.col("neighbour").alias(out_id), F.sqrt("square").alias("distance")
     )
 
 
+def knn_exact(points: DataFrame, id_col: str, features: Sequence[str], k: int, out_id: str = "neighbour_id") -> DataFrame:
+    """The k nearest other points of every point (Euclidean), ties to the smaller id.
+
+    Ids must be distinct.  Returns (id, neighbour_rank, neighbour, distance);
+    points with fewer than k others get them all.
+    """
+    vectors = _vectors(points, id_col, features).withColumn("cell", F.lit(0))
+    return _ranked(_found(vectors, vectors, k), id_col, k, out_id)
+
+
+def leading_axes(sample: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+    """The directions in which points vary more than on average, as columns, and the reach for a search along them."""
+    away = sample - sample.mean(axis=0)
+    spread, directions = np.linalg.eigh(away.T @ away)
+    axes = directions[:, spread >= spread.mean()]
+    some = sample[: SAMPLE // 4]
+    squares = _squares(some, sample)
+    np.fill_diagonal(squares, np.inf)
+    near = np.argsort(squares, axis=1)[:, : min(k, len(sample) - 1)]
+    apart = some[:, None] - sample[near]
+    whole, along = (apart**2).sum(2), ((apart @ axes) ** 2).sum(2)
+    shares = np.sqrt(along[whole > 0] / whole[whole > 0])
+    return axes, max(APPROXIMATE_REACH, float(np.quantile(shares, WITHIN_REACH)) if len(shares) else 1.0)
+
+
 def knn_approx(points: DataFrame, id_col: str, features: Sequence[str], k: int, out_id: str = "neighbour_id") -> DataFrame:
-    """As ``knn_exact``, but a neighbour may be missed if a nearer group of points gave k others.
+    """As ``knn_exact``, but a neighbour may be missed if nearer cells or groups of points gave k others.
 
     Whoever is missed is farther away than ``APPROXIMATE_REACH`` times the last neighbour returned.
     """
-    return knn_exact(points, id_col, features, k, out_id, reach=APPROXIMATE_REACH)
+    vectors = _vectors(points, id_col, features)
+    sample = _matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["v"])
+    if len(sample) < 2:
+        return _ranked(_found(*[vectors.withColumn("cell", F.lit(0))] * 2, k), id_col, k, out_id)
+    axes, reach = leading_axes(sample, k)
+    centres = np.unique(sample[: vectors.count() // CELL + 1] @ axes, axis=0)
+    between = np.sqrt(_squares(centres, centres))
+
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield rows.assign(cell=_squares(_matrix(rows["v"]) @ axes, centres).argmin(axis=1))
+
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each query once for every other cell that is near enough."""
+        for rows in batches:
+            squares, own = _squares(_matrix(rows["v"]) @ axes, centres), rows["cell"].to_numpy()
+            # Half way between two centres, one cell ends and the other begins.
+            beyond = squares - squares[np.arange(len(own)), own][:, None]
+            far = reach * np.sqrt(rows["within"].to_numpy())[:, None]
+            near = beyond <= 2 * far * between[own] + 1e-6
+            near[np.arange(len(own)), own] = False
+            query, cell = np.nonzero(near)
+            yield rows.iloc[query].assign(cell=cell)
+
+    kind = dict(vectors.dtypes)["id"]
+    settled = stored(vectors.mapInPandas(settle, f"id {kind}, v array<double>, cell int"), "neighbour-cells")
+    near = _found(settled, settled, k, reach, axes)
+    if len(centres) > 1:
+        near = stored(near, "neighbours")
+        last = near.groupBy("id").agg(F.max("square").alias("within"), F.count("*").alias("found")).where(F.col("found") >= k)
+        asked = settled.join(last.drop("found"), "id", "left").fillna(float("inf"), "within")
+        asked = stored(asked.mapInPandas(visit, f"id {kind}, v array<double>, cell int, within double"), "neighbour-visits")
+        near = near.unionByName(_found(settled, asked, k, reach, axes))
+    return _ranked(near, id_col, k, out_id)

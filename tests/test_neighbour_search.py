@@ -39,3 +39,26 @@ def test_approximate_search_finds_nearly_all(monkeypatch):
     found, compared = searched(monkeypatch, points, neighbors.APPROXIMATE_REACH)
     hits = sum(len(set(found[i]) & set(expected)) for i, expected in nearest(points).items())
     assert hits >= 0.9 * 5 * len(points) and compared < 0.1 * len(points) ** 2
+
+
+def test_approximate_search_asks_other_cells_but_compares_few_points(spark, monkeypatch):
+    # Points spread widely in two directions and little in ten others.
+    spread = np.r_[np.full(2, 300.0), np.full(10, 5.0)]
+    points = np.random.default_rng(5).normal(0, 1, (3000, 12)) * spread
+    points[:40] = points[40]
+    names = [f"f{i}" for i in range(12)]
+    table = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], ["id", *names])
+    monkeypatch.setattr(neighbors, "CELL", 300)
+    asked, answers = [], neighbors._found
+
+    def counted(pool, questions, *rest):
+        parts = questions.groupBy("cell").count().join(pool.groupBy("cell").count().withColumnRenamed("count", "points"), "cell")
+        asked.append(sum(r["count"] * r["points"] for r in parts.collect()))
+        return answers(pool, questions, *rest)
+
+    monkeypatch.setattr(neighbors, "_found", counted)
+    rows = neighbors.knn_approx(table, "id", names, 5).collect()
+    assert len({(r.id, r.neighbour_rank) for r in rows}) == len(rows) == 5 * len(points)
+    fifth = {i: np.sort(((points - points[i]) ** 2).sum(1))[5] ** 0.5 for i in range(len(points))}
+    assert sum(r.distance <= fifth[r.id] + 1e-6 for r in rows) >= 0.95 * len(rows)
+    assert len(asked) == 2 and sum(asked) < 0.5 * len(points) ** 2
