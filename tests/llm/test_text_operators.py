@@ -220,6 +220,30 @@ def test_edited_lines_are_found_as_by_comparing_all_pairs(spark):
     assert 150 < len(expected) and found <= expected and len(found) >= 0.9 * len(expected)
 
 
+def test_few_rows_of_blocks_are_on_disk_twice(spark, monkeypatch):
+    # Lines made up for the test.
+    lines = [(f"line {i % 50} of a made up text with one word that is {chr(97 + i % 7) * 6}",) for i in range(350)]
+    table = spark.createDataFrame([(i, text) for i, (text,) in enumerate(lines)], "doc_id long, text string")
+    there, most, write, delete = set(), [0], line_dedup.stored_at, line_dedup.discard
+
+    def written(rows, label):
+        found, path = write(rows, label)
+        if label == "line-blocks":
+            there.add(path)
+            most.append(len(there))
+        return found, path
+
+    def deleted(session, path):
+        there.discard(path)
+        delete(session, path)
+
+    monkeypatch.setattr(line_dedup, "stored_at", written)
+    monkeypatch.setattr(line_dedup, "discard", deleted)
+    deduplicate_lines(table)
+    # Each part is copied alone, not all of them at once.
+    assert len(most) == 2 * line_dedup.PARTS + 1 and max(most) == line_dedup.PARTS + 1 and not there
+
+
 def test_unrelated_lines_share_few_blocks(spark):
     # Invented lines of the same 600 words; no two are near-equal.
     pick, known = random.Random(12), words(70, 600)
