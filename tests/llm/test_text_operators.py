@@ -6,9 +6,12 @@ All texts are made up for these tests.
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
+from urllib.request import url2pathname
 
 import numpy as np
 import pytest
@@ -253,6 +256,40 @@ def test_unrelated_lines_share_few_blocks(spark):
     assert blocks.count() < 5 * len(lines)
 
 
+def test_bounds_on_the_edits_between_lines(spark):
+    # Invented lines, one of them a repeated word, and copies with letters and words changed, added or missing.
+    pick, rows = random.Random(21), []
+    for i in range(60):
+        line = words(900 + i, 5 + i * 2) if i % 10 else ["again"] * 80
+        other = [w for w in line if pick.random() > 0.03]
+        other.insert(pick.randrange(len(other) + 1), "été")
+        other = "".join(pick.choice("xyz") if pick.random() < i % 4 / 50 else c for c in " ".join(other))
+        rows += [(" ".join(line), other), (other, " ".join(line)), (other, text(3000 + i, 5 + i * 2))]
+    pairs = spark.createDataFrame(rows, "one string, other string")
+    edits = F.levenshtein("one", "other")
+    pairs = pairs.withColumn("most", F.floor(F.greatest(F.length("one"), F.length("other")) * line_dedup.EDITS).cast("int"))
+    found = pairs.select(
+        "most", edits.alias("edits"), line_dedup._chunks_lost().alias("least"), line_dedup._edits_by_pieces().alias("by_pieces")
+    ).collect()
+    assert all(r.least <= r.edits for r in found)
+    assert all(r.edits <= r.most for r in found if r.by_pieces <= r.most)
+    near = [r for r in found if r.edits <= r.most]
+    assert len(near) > 50 and sum(r.by_pieces <= r.most for r in near) > 0.8 * len(near)
+
+
+def test_stored_lines_are_smaller_than_the_texts(spark, monkeypatch):
+    lines, sizes, write = [text(7000 + i, 40) for i in range(2000)], {}, line_dedup.stored
+
+    def written(rows, label):
+        found = write(rows, label)
+        sizes[label] = sum(os.path.getsize(url2pathname(urlparse(path).path)) for path in found.inputFiles())
+        return found
+
+    monkeypatch.setattr(line_dedup, "stored", written)
+    deduplicate_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert sizes["distinct-lines"] < 0.7 * sum(map(len, lines))
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(
         [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("org", "/fr", "block"), ("org", "/fr", "allow")],
