similar_players_exact: search only the cells that can hold nearer players

Symptom: CPU time and shuffle of similar_players_exact grew almost with the square of the players.
Evidence: Every 40,000 players were copied to and compared with every other 40,000. Within a task of 37,326 players, 80% of all pairs were compared, since distances over all 34 skills tell groups apart badly; now it is 43%.
Fix: Players are dealt into cells along the directions in which ratings vary most. Each searches their own cell, then only cells that can hold nearer players. Tasks skip groups by boxes along these directions. The neighbours are the same.
Effect: at 1 GB of input CPU 828 -> 576 s, shuffle 1.10 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.31 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 319 -> 216 MB; at 6 GB of input CPU 17511 -> 6762 s, shuffle 37.54 -> 19.44 GB, spill 1.42 -> 0.00 GB, read 0.92 -> 1.97 GB, longest task 145 -> 49 s, peak JVM execution memory of a task 1208 -> 596 MB; with hot keys, at 1 GB of input CPU 765 -> 491 s, shuffle 1.10 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.31 GB, longest task 42 -> 11 s, peak JVM execution memory of a task 319 -> 216 MB.

@@ -1,19 +1,18 @@
 """Nearest neighbours in Euclidean space, in blocks of vectorised distances.
 
-Points are dealt into chunks and queries into blocks, both of bounded size, and a task searches one
-chunk for one block.  There, points and queries are grouped around the same sampled centres in all
-dimensions.  By the triangle inequality, two groups are at least as far apart as their centres,
-less both radii, so a group of queries visits the groups of points from near to far and skips those
-that can't hold a nearer neighbour.  The chunks' answers are merged per query.
-
-The approximate search looks along the few directions in which points vary most, where neighbours are
-much nearer to each other than other points are.  It deals the points into cells around sampled centres.
-Each query searches its own cell first, and then only the cells that are near enough to hold nearer points.
+Points are dealt into cells around sampled centres, along the few directions in which they vary most.
+No two points are nearer to each other than they are along these directions.  Each query searches its own
+cell first, and then only the cells that are near enough to hold nearer points.
+
+The points of a cell are dealt into chunks and its queries into blocks, both of bounded size, and a task searches
+one chunk for one block.  There, both are grouped around centres again.  A group of queries visits the groups
+of points from near to far and skips those that can't hold a nearer neighbour.  The chunks' answers are merged
+per query.  The approximate search also skips cells and groups that could hold nearer neighbours, but hardly do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from squadflow.session import stored
 
 CHUNK = 40_000  # points, and queries, in a task
-CELL = 20_000  # points in a cell of the approximate search, on average
+CELL = 20_000  # points in a cell of the approximate search, on average; those of the exact one have CHUNK
 SAMPLE = 4_000  # points from which directions and cells are chosen
 CENTRES = 64
 TOGETHER = 512  # queries, of one group, that are compared at once
@@ -41,6 +40,13 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2 * (a @ b.T), 0)
 
 
+def main_directions(points: np.ndarray) -> np.ndarray:
+    """The directions in which points vary more than on average, as columns."""
+    away = points - points.mean(axis=0)
+    spread, directions = np.linalg.eigh(away.T @ away)
+    return directions[:, spread >= spread.mean()]
+
+
 def _groups(points: np.ndarray, centres: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """The rows nearest to each centre, and the distance of the farthest of them."""
     squares = _squares(points, centres)
@@ -49,6 +55,19 @@ def _groups(points: np.ndarray, centres: np.ndarray) -> tuple[list[np.ndarray],
     return rows, np.array([np.sqrt(squares[r, c].max()) if len(r) else 0.0 for c, r in enumerate(rows)])
 
 
+def _gaps(points: np.ndarray, groups: list[np.ndarray], queries: np.ndarray) -> np.ndarray:
+    """How far each query is at least from each group of points: its distance from the box that holds them."""
+    squares = np.zeros((len(queries), len(groups)))
+    for along, asked in zip(points.T, queries.T[:, :, None]):
+        low = np.array([along[g].min(initial=np.inf) for g in groups])
+        high = np.array([along[g].max(initial=-np.inf) for g in groups])
+        beyond = np.clip(asked, low, high)
+        beyond -= asked
+        beyond *= beyond
+        squares += beyond
+    return np.maximum(np.sqrt(squares) - 1e-9 * (1 + np.abs(queries).max(initial=0)), 0)
+
+
 def _closest(who: np.ndarray, ids: np.ndarray, squares: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of rows (query, id, square), the k with the smallest squares of each query, ties to the smaller id."""
     order = np.lexsort((ids, squares, who))
@@ -65,14 +84,22 @@ def search(
     """(id, neighbour, square) of the k points nearest to each query, other ids only, ties to the smaller id.
 
     One matrix product in single precision tells which points can be among a query's k nearest so far.  Only
-    their distances are then computed in full.  Groups are told apart along ``axes``, if given.  Of each query,
-    only points up to the square ``within`` are wanted.
+    their distances are then computed in full.  Groups are told apart along ``axes``; a search with the whole
+    ``reach`` takes the points' main directions by default.  Of each query, only points up to the square ``within`` are wanted.
     """
+    if axes is None and reach == 1:
+        axes = main_directions(points)
     placed, asked_at = (points, queries) if axes is None else (points @ axes, queries @ axes)
     centres = placed[np.linspace(0, len(points) - 1, min(CENTRES, len(points)), dtype=int)]
     members, radii = _groups(placed, centres)
-    askers, _ = _groups(asked_at, centres)
-    between, away = np.sqrt(_squares(centres, centres)), np.sqrt(_squares(asked_at, centres))
+    around = asked_at[np.linspace(0, len(queries) - 1, min(CENTRES, len(queries)), dtype=int)] if reach == 1 else centres
+    askers, _ = _groups(asked_at, around)
+    between = np.sqrt(_squares(around, centres))
+    # No point is nearer than the box around its group, nor than the group's centre less its radius.
+    if reach == 1:
+        away = _gaps(placed, members, asked_at)
+    else:
+        away = np.maximum(np.sqrt(_squares(asked_at, centres)) - radii - 1e-6, 0)
     # The product of a query's row and a point's row is half their squared distance, less half the query's square.
     middle = points.mean(axis=0)
     near, far = points - middle, queries - middle
@@ -80,13 +107,14 @@ def search(
     rough = np.hstack((-near, halves[:, None])).astype(np.float32)
     asked = np.hstack((far, np.ones((len(far), 1)))).astype(np.float32)
     slack = ROUNDING * (own + halves.max())
+    del near, far
     sizes, found = np.array([len(m) for m in members]), []
     for g, rows in ((g, group[at : at + TOGETHER]) for g, group in enumerate(askers) for at in range(0, len(group), TOGETHER)):
         who, others, squares = np.zeros(0, dtype=np.int64), ids[:0], np.zeros(0)
         mine, margin, base = asked[rows], slack[rows], slack[rows] - own[rows]
         # The square of each query's k-th neighbour so far.
         last = np.full(len(rows), np.inf) if within is None else within[rows]
-        least = np.maximum(away[rows] - radii - 1e-6, 0)
+        least = away[rows]
         order = np.lexsort((between[g], least.min(axis=0)))
         order, some = order[sizes[order] > 0], TOGETHER
         while len(order):
@@ -163,21 +191,9 @@ def _ranked(near: DataFrame, id_col: str, k: int, out_id: str) -> DataFrame:
     )
 
 
-def knn_exact(points: DataFrame, id_col: str, features: Sequence[str], k: int, out_id: str = "neighbour_id") -> DataFrame:
-    """The k nearest other points of every point (Euclidean), ties to the smaller id.
-
-    Ids must be distinct.  Returns (id, neighbour_rank, neighbour, distance);
-    points with fewer than k others get them all.
-    """
-    vectors = _vectors(points, id_col, features).withColumn("cell", F.lit(0))
-    return _ranked(_found(vectors, vectors, k), id_col, k, out_id)
-
-
 def leading_axes(sample: np.ndarray, k: int) -> tuple[np.ndarray, float]:
-    """The directions in which points vary more than on average, as columns, and the reach for a search along them."""
-    away = sample - sample.mean(axis=0)
-    spread, directions = np.linalg.eigh(away.T @ away)
-    axes = directions[:, spread >= spread.mean()]
+    """The main directions of a sample of points, and the reach for an approximate search along them."""
+    axes = main_directions(sample)
     some = sample[: SAMPLE // 4]
     squares = _squares(some, sample)
     np.fill_diagonal(squares, np.inf)
@@ -188,42 +204,66 @@ def leading_axes(sample: np.ndarray, k: int) -> tuple[np.ndarray, float]:
     return axes, max(APPROXIMATE_REACH, float(np.quantile(shares, WITHIN_REACH)) if len(shares) else 1.0)
 
 
+def _sample(vectors: DataFrame) -> np.ndarray:
+    return _matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["v"])
+
+
+def _by_cells(vectors: DataFrame, k: int, centres: np.ndarray, axes: np.ndarray, reach: float) -> DataFrame:
+    """As ``_found``, with each point in the cell of the nearest of ``centres``, which lie along ``axes``."""
+    between = np.sqrt(_squares(centres, centres))
+
+    @F.pandas_udf("int")
+    def nearest(rows: pd.Series) -> pd.Series:
+        return pd.Series(_squares(_matrix(rows) @ axes, centres).argmin(axis=1))
+
+    @F.pandas_udf("array<int>")
+    def near_by(rows: pd.Series, cells: pd.Series, within: pd.Series) -> pd.Series:
+        """The other cells that are near enough to each query."""
+        placed, own = _matrix(rows) @ axes, cells.to_numpy()
+        squares = _squares(placed, centres)
+        # Half way between two centres, one cell ends and the other begins.
+        beyond = squares - squares[np.arange(len(own)), own][:, None]
+        far = reach * np.sqrt(within.to_numpy())[:, None]
+        near = beyond <= 2 * far * between[own] + np.maximum(1e-6, 1e-12 * (placed * placed).sum(1))[:, None]
+        near[np.arange(len(own)), own] = False
+        return pd.Series([np.flatnonzero(row) for row in near])
+
+    settled = stored(vectors.withColumn("cell", nearest("v")), "neighbour-cells")
+    near = _found(settled, settled, k, reach, axes)
+    if len(centres) > 1:
+        near = stored(near, "neighbours")
+        last = near.groupBy("id").agg(F.max("square").alias("within"), F.count("*").alias("found")).where(F.col("found") >= k)
+        asked = settled.join(last.drop("found"), "id", "left").fillna(float("inf"), "within")
+        asked = stored(asked.withColumn("cell", F.explode(near_by("v", "cell", "within"))), "neighbour-visits")
+        near = near.unionByName(_found(settled, asked, k, reach, axes))
+    return near
+
+
+def knn_exact(points: DataFrame, id_col: str, features: Sequence[str], k: int, out_id: str = "neighbour_id") -> DataFrame:
+    """The k nearest other points of every point (Euclidean), ties to the smaller id.
+
+    Ids must be distinct.  Returns (id, neighbour_rank, neighbour, distance);
+    points with fewer than k others get them all.
+    """
+    vectors = _vectors(points, id_col, features)
+    count = vectors.count()
+    if count <= CHUNK:
+        return _ranked(_found(*[vectors.withColumn("cell", F.lit(0))] * 2, k), id_col, k, out_id)
+    sample = _sample(vectors)
+    axes = main_directions(sample)
+    centres = np.unique(sample[: count // CHUNK + 1] @ axes, axis=0)
+    return _ranked(_by_cells(vectors, k, centres, axes, 1.0), id_col, k, out_id)
+
+
 def knn_approx(points: DataFrame, id_col: str, features: Sequence[str], k: int, out_id: str = "neighbour_id") -> DataFrame:
     """As ``knn_exact``, but a neighbour may be missed if nearer cells or groups of points gave k others.
 
     Whoever is missed is farther away than ``APPROXIMATE_REACH`` times the last neighbour returned.
     """
     vectors = _vectors(points, id_col, features)
-    sample = _matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()["v"])
+    sample = _sample(vectors)
     if len(sample) < 2:
         return _ranked(_found(*[vectors.withColumn("cell", F.lit(0))] * 2, k), id_col, k, out_id)
     axes, reach = leading_axes(sample, k)
     centres = np.unique(sample[: vectors.count() // CELL + 1] @ axes, axis=0)
-    between = np.sqrt(_squares(centres, centres))
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield rows.assign(cell=_squares(_matrix(rows["v"]) @ axes, centres).argmin(axis=1))
-
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each query once for every other cell that is near enough."""
-        for rows in batches:
-            squares, own = _squares(_matrix(rows["v"]) @ axes, centres), rows["cell"].to_numpy()
-            # Half way between two centres, one cell ends and the other begins.
-            beyond = squares - squares[np.arange(len(own)), own][:, None]
-            far = reach * np.sqrt(rows["within"].to_numpy())[:, None]
-            near = beyond <= 2 * far * between[own] + 1e-6
-            near[np.arange(len(own)), own] = False
-            query, cell = np.nonzero(near)
-            yield rows.iloc[query].assign(cell=cell)
-
-    kind = dict(vectors.dtypes)["id"]
-    settled = stored(vectors.mapInPandas(settle, f"id {kind}, v array<double>, cell int"), "neighbour-cells")
-    near = _found(settled, settled, k, reach, axes)
-    if len(centres) > 1:
-        near = stored(near, "neighbours")
-        last = near.groupBy("id").agg(F.max("square").alias("within"), F.count("*").alias("found")).where(F.col("found") >= k)
-        asked = settled.join(last.drop("found"), "id", "left").fillna(float("inf"), "within")
-        asked = stored(asked.mapInPandas(visit, f"id {kind}, v array<double>, cell int, within double"), "neighbour-visits")
-        near = near.unionByName(_found(settled, asked, k, reach, axes))
-    return _ranked(near, id_col, k, out_id)
+    return _ranked(_by_cells(vectors, k, centres, axes, reach), id_col, k, out_id)

@@ -62,3 +62,24 @@ def test_approximate_search_asks_other_cells_but_compares_few_points(spark, monk
     fifth = {i: np.sort(((points - points[i]) ** 2).sum(1))[5] ** 0.5 for i in range(len(points))}
     assert sum(r.distance <= fifth[r.id] + 1e-6 for r in rows) >= 0.95 * len(rows)
     assert len(asked) == 2 and sum(asked) < 0.5 * len(points) ** 2
+
+
+def test_exact_search_in_cells_finds_all_but_asks_only_near_cells(spark, monkeypatch):
+    # Points spread widely in two directions and little in four others; many are equal, on both sides of a cell's edge.
+    points = np.random.default_rng(6).normal(0, 1, (1500, 6)) * np.r_[np.full(2, 300.0), np.full(4, 5.0)]
+    points[::5] = points[0]
+    names = [f"f{i}" for i in range(6)]
+    table = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], ["id", *names])
+    monkeypatch.setattr(neighbors, "CHUNK", 150)
+    asked, answers = [], neighbors._found
+
+    def counted(pool, questions, *rest):
+        parts = questions.groupBy("cell").count().join(pool.groupBy("cell").count().withColumnRenamed("count", "points"), "cell")
+        asked.append(sum(r["count"] * r["points"] for r in parts.collect()))
+        return answers(pool, questions, *rest)
+
+    monkeypatch.setattr(neighbors, "_found", counted)
+    found = {}
+    for r in sorted(neighbors.knn_exact(table, "id", names, 5).collect(), key=lambda r: r.neighbour_rank):
+        found.setdefault(r.id, []).append(r.neighbour_id)
+    assert found == nearest(points) and sum(asked) < 0.5 * len(points) ** 2
