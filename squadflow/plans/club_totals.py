@@ -128,6 +128,12 @@ def _steps(spark: SparkSession, state: str) -> list:
         return []
 
 
+def _kept(table: DataFrame, path: str) -> DataFrame:
+    """``table`` as written to ``path``, so that several later steps don't compute it again."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def next_roster(roster: DataFrame, changes: DataFrame) -> DataFrame:
     """The newest row of each player, the stored one if a change is as old; whole rows are shuffled once."""
     rows = roster.withColumn("_stored", F.lit(True)).unionByName(
@@ -153,15 +159,18 @@ def apply_new_files(base: DataFrame, changes: DataFrame, state: str) -> DataFram
     new = changes
     if steps:
         new = changes.where(F.col("delta_date") > F.lit(steps[-1]["until"]))
-        roster, totals = (spark.read.parquet(f"{steps[-1]['folder']}/{name}") for name in ("roster", "totals"))
+        roster = spark.read.parquet(f"{steps[-1]['folder']}/roster")
     else:
         unseen = {"updated_at": F.lit(None).cast("timestamp"), "delta_date": F.lit(None).cast("date")}
         roster = one_per_player(base).withColumns(unseen)
-        totals = club_sums(roster, amounts)
     until = new.agg(F.max("delta_date")).first()[0]
     if until is not None:
         folder = f"{state}/{len(steps):06d}-{uuid.uuid4().hex[:12]}"
-        moves = club_changes(replacements(roster, new, "delta_date", amounts), "delta_date", amounts)
+        if steps:
+            totals = spark.read.parquet(f"{steps[-1]['folder']}/totals")
+        else:
+            totals = _kept(club_sums(roster, amounts), f"{folder}/start")
+        moves = _kept(club_changes(replacements(roster, new, "delta_date", amounts), "delta_date", amounts), f"{folder}/moves")
         running_totals(totals, moves, "delta_date", amounts).write.parquet(f"{folder}/touched")
         _summed(totals.unionByName(moves.drop("delta_date")), ["club"], amounts).write.parquet(f"{folder}/totals")
         next_roster(roster if steps else base.withColumns(unseen), new).write.parquet(f"{folder}/roster")

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from squadflow.plans import club_totals
 from squadflow.plans.club_totals import apply_new_files, club_value_timeline, next_roster, stored_roster
 from squadflow.plans.deltas import current_roster
 
@@ -64,6 +65,20 @@ def test_whole_rows_are_shuffled_once(base, changes):
     assert {r.id: r.club for r in found.collect()} == {1: "Blues", 2: "Reds", 3: "Null", 4: None, 5: "Reds"}
 
 
+def test_changes_of_clubs_are_found_once(base, changes, tmp_path, monkeypatch):
+    plans, totals = [], club_totals.running_totals
+
+    def noted(*tables):
+        plans.extend(t._jdf.queryExecution().executedPlan().toString() for t in tables[:2])
+        return totals(*tables)
+
+    monkeypatch.setattr(club_totals, "running_totals", noted)
+    for until in (day(1), day(4)):
+        apply_new_files(base, changes.where(F.col("delta_date") <= F.lit(until)), str(tmp_path / "state"))
+    # Both later steps read what was stored, instead of shuffling the players again.
+    assert len(plans) == 4 and not any("Exchange" in plan for plan in plans)
+
+
 def test_only_new_files_are_opened(spark, base, changes, tmp_path):
     changes.write.partitionBy("delta_date").parquet(str(tmp_path / "files"))
     files = spark.read.schema(changes.schema).parquet(str(tmp_path / "files"))
