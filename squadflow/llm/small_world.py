op12_near_duplicate_vectors: sort only neighbours not met before

Symptom: op12_near_duplicate_vectors uses much Python time for each GB of vectors.
Evidence: In a profile of building and searching one graph, a quarter of the time went into removing repeats from all neighbours of the opened nodes. Most of them had been met before and were dropped right after.
Fix: Neighbours met before are dropped first, and only the rest is sorted and freed of repeats. Graphs and links are the same, byte for byte.
Effect: at 0.6 GB of input CPU 290 -> 243 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 9242 -> 7161 s, shuffle 17.11 -> 17.11 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.77 GB, longest task 155 -> 128 s, peak JVM execution memory of a task 487 -> 487 MB; with hot keys, at 0.6 GB of input CPU 204 -> 193 s, shuffle 0.16 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -43,10 +43,11 @@ def _walk(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np
         pick = np.argpartition(-order, OPENED - 1, axis=1)[:, :OPENED]
         opened = np.where(np.take_along_axis(order, pick, 1) > -np.inf, np.take_along_axis(ids[rows], pick, 1), none)
         unopened[rows[:, None], pick] = False
-        near = links[opened].reshape(len(rows), -1) + np.arange(len(rows))[:, None] * (none + 1)
-        row, found = np.divmod(np.unique(near), none + 1)
-        fresh = ~seen[rows[row], found]
-        row, found = row[fresh], found[fresh]
+        near = links[opened].reshape(len(rows), -1)
+        row, column = np.nonzero(~seen[rows[:, None], near])
+        # Most neighbours were met before, so only few are left to sort; two opened nodes may share some.
+        fresh = np.sort(row * (none + 1) + near[row, column])
+        row, found = np.divmod(fresh[np.diff(fresh, prepend=-1) > 0], none + 1)
         seen[rows[row], found] = True
         counts = np.bincount(row, minlength=len(rows))
         place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from squadflow.llm import vector_dedup
-from squadflow.llm.small_world import build, search
+from squadflow.llm.small_world import _walk, build, search
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -24,6 +24,18 @@ def test_searches_find_every_vector_by_a_noisy_copy():
     assert (found == home[:, None]).any(axis=1).mean() >= 0.97
 
 
+def test_a_search_meets_each_vector_once():
+    # The first two nodes opened share all their neighbours, and name some twice.
+    vectors = unit(np.random.default_rng(4).normal(size=(40, 8))).astype(np.float32)
+    links = np.full((41, 16), 40)
+    links[0, :2], links[1:, :13] = [1, 2], np.r_[np.arange(3, 15), 3]
+    links[14, :16], links[40] = np.arange(15, 31), 40
+    ids, sims = _walk(vectors, links, vectors[[5, 20]], np.array([0, 0]), 35)
+    for found, close, query in zip(ids, sims, vectors[[5, 20]]):
+        met = found[found < 40]
+        assert sorted(met) == list(range(31)) and np.allclose(close[found < 40], vectors[met] @ query, atol=1e-6)
+
+
 @pytest.mark.parametrize("shard", [200, 16_384])
 def test_near_vectors_match_all_pairs(spark, monkeypatch, shard):
     monkeypatch.setattr(vector_dedup, "SHARD", shard)
